@@ -171,27 +171,50 @@ def recent_feed(store: DataFrame, limit: int = FEED_LIMIT) -> DataFrame:
     )
 
 
+_SPLIT = 134217729.0  # 2**27 + 1, Veltkamp's constant for splitting a double in halves
+
+
+def _sign_of_product_minus(a: Column, b: float, k: Column) -> Column:
+    """Exact sign of ``a * b - k`` for a double ``a >= 0``, a small integer ``b`` and an integer ``k``.
+
+    ``a * b`` is split into ``hi + lo`` without rounding error (Dekker's
+    product; ``b`` needs no split since it has few bits), then ``hi - k`` is
+    exact and the sign of ``(hi - k) + lo`` is the sign of the exact value.
+    """
+    hi = a * F.lit(b)
+    c = a * F.lit(_SPLIT)
+    ah = c - (c - a)
+    al = a - ah
+    lo = (ah * F.lit(b) - hi) + al * F.lit(b)
+    return F.signum((hi - k) + lo)
+
+
 def to_fixed(x: Column, digits: int) -> Column:
     """``x`` written with exactly ``digits`` decimals, like JavaScript's ``toFixed``.
 
-    Rounds the exact binary value to the nearest, exact halves away from zero;
-    a negative value that rounds to zero keeps its sign (``-0.00``). Java's
-    number formatter already rounds by the exact binary value, half to even, so
-    only exact binary halves need a different rule. ``x * 10**d`` is an exact
-    half only when ``x = (2k+1) / (2**(d+1) * 5**d)`` is a binary fraction, that
-    is when ``x`` is an odd multiple of ``2**-(d+1)``; those are rounded away
-    from zero in exact decimal arithmetic.
+    Rounds the exact binary value of ``x`` to the nearest, exact halves away
+    from zero, so ``1.005`` (stored just below it) gives ``1.00`` and ``0.125``
+    gives ``0.13``. A negative value that rounds to zero keeps its sign
+    (``-0.00``). A first guess from floating-point arithmetic is corrected by
+    testing, exactly, on which side of the two neighbouring half-way points the
+    value lies.
     """
-    scale = float(2 ** (digits + 1))
-    scaled = x * F.lit(scale)  # exact: multiplying by a power of two
-    is_half = (scaled == F.floor(scaled)) & (F.pmod(F.floor(scaled), F.lit(2)) == F.lit(1))
-    away = F.signum(x) * F.floor(F.abs(x) * F.lit(float(10**digits)) + F.lit(0.5))
-    away_text = F.format_number(
-        (away.cast("decimal(38,0)") / F.lit(10**digits).cast("decimal(38,0)")).cast(f"decimal(38,{digits})"),
-        digits,
+    scale = float(10**digits)
+    a = F.abs(x)
+    guess = F.floor(a * F.lit(scale) + F.lit(0.5)).cast("double")
+    below = _sign_of_product_minus(a, 2 * scale, guess * F.lit(2.0) - F.lit(1.0)) < F.lit(0)
+    above = _sign_of_product_minus(a, 2 * scale, guess * F.lit(2.0) + F.lit(1.0)) >= F.lit(0)
+    units = (
+        F.when(below, guess - F.lit(1.0)).when(above, guess + F.lit(1.0)).otherwise(guess).cast("decimal(38,0)")
     )
-    text = F.when(is_half, away_text).otherwise(F.format_number(x, digits))
-    return F.regexp_replace(text, ",", "")
+    whole = (units / F.lit(10**digits).cast("decimal(38,0)")).cast("decimal(38,0)")
+    text = F.concat(
+        F.when(x < F.lit(0.0), F.lit("-")).otherwise(F.lit("")),
+        F.floor(units / F.lit(10**digits)).cast("string"),
+        F.lit("."),
+        F.lpad(F.pmod(units, F.lit(10**digits).cast("decimal(38,0)")).cast("bigint").cast("string"), digits, "0"),
+    ) if digits > 0 else F.concat(F.when(x < F.lit(0.0), F.lit("-")).otherwise(F.lit("")), whole.cast("string"))
+    return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")).otherwise(text)
 
 
 def round_scores(store: DataFrame, feed_limit: int = FEED_LIMIT, summary_limit: int = SUMMARY_LIMIT) -> DataFrame:

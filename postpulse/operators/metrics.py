@@ -76,21 +76,23 @@ def sentiment_trend(scored: DataFrame, bucket: str = "1 hour") -> DataFrame:
 def first_per_post(scored: DataFrame, order=("broker_time", "partition", "offset"), columns=STORE_COLUMNS) -> DataFrame:
     """Keep the first message of every non-null post id; rows with a null id all stay.
 
-    "First" is the smallest ``order`` tuple. Implemented as ``min_by`` per id, an
-    aggregate with partial aggregation, so a post resent many times is reduced
-    on the map side instead of being gathered into one task.
+    "First" is the smallest ``order`` tuple. One aggregation does both: rows are
+    grouped by the post id, or, without an id, by a key unique to the message
+    (its ``order`` values), so those groups hold one row each. ``min_by`` is a
+    mergeable aggregate, so a post resent many times is reduced on the map side
+    instead of being gathered into one task.
     """
     cols = list(columns)
     payload = F.struct(*[F.col(c) for c in cols])
     rank = F.struct(*[F.col(c) for c in order])
-    firsts = (
-        scored.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min_by(payload, rank).alias("row"))
-        .select(*[F.col(f"row.{c}").alias(c) for c in cols])
+    key = F.when(F.col("id").isNotNull(), F.struct(F.lit(True).alias("has_id"), F.col("id").alias("id"), F.lit(None).alias("rank"))).otherwise(
+        F.struct(F.lit(False).alias("has_id"), F.lit(None).cast("string").alias("id"), rank.alias("rank"))
+    )
+    return (
+        scored.groupBy(key.alias("_post"))
+        .agg(F.min_by(payload, rank).alias("_row"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )
-    nulls = scored.where(F.col("id").isNull()).select(*cols)
-    return firsts.unionByName(nulls)
 
 
 def distinct_posts_approx(scored: DataFrame, relative_sd: float = 0.01) -> DataFrame:

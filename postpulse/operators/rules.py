@@ -26,7 +26,10 @@ def rule_matches(rows: DataFrame, rules: list[Rule], text: str = "text", lang: s
     Repeated input rows give repeated pairs.
     """
     matched = rows.withColumn("_rules", matching_rules(text, rules, lang))
-    return matched.select(F.explode("_rules").alias("rule_id"), *rows.columns)
+    # explode_outer keeps the matcher out of any filter that Spark would infer
+    # from an inner explode (and push below the projection, matching twice).
+    pairs = matched.select(F.explode_outer("_rules").alias("rule_id"), *rows.columns)
+    return pairs.where(F.col("rule_id").isNotNull())
 
 
 def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -> DataFrame:

@@ -43,16 +43,14 @@ TREND_SCHEMA = T.StructType(
 
 def message_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The stored message log replayed as a stream of one topic."""
-    return message_log_stream(spark, folder, topic, glob=f"{I.MESSAGES}.parquet")
+    spread = spark.sparkContext.defaultParallelism
+    return message_log_stream(spark, folder, topic, glob=f"{I.MESSAGES}.parquet", partitions=spread)
 
 
 def line_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stored line log replayed as a stream of lines (``value string``)."""
-    return (
-        spark.readStream.schema("value string")
-        .option("pathGlobFilter", f"{I.LINES}.parquet")
-        .parquet(folder)
-    )
+    lines = spark.readStream.schema("value string").option("pathGlobFilter", f"{I.LINES}.parquet").parquet(folder)
+    return lines.repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_recorded(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -54,18 +54,23 @@ def message_log_stream(
     topic: str = DEFAULT_TOPIC,
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Replay a Parquet copy of the message log as a stream of one topic.
 
     ``path`` is a folder; ``glob`` picks files inside it. Every message counts as
-    new. Returns the Kafka source columns, filtered to ``topic``.
+    new. Returns the Kafka source columns, filtered to ``topic``. A log kept in
+    few large files reads as few partitions; ``partitions`` spreads each
+    micro-batch over that many tasks (the Kafka source's ``minPartitions`` does
+    the same in service).
     """
     reader = spark.readStream.schema(KAFKA_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return subscribe(reader.parquet(path), topic)
+    stream = subscribe(reader.parquet(path), topic)
+    return stream.repartition(partitions) if partitions else stream
 
 
 def kafka_values(messages: DataFrame) -> DataFrame:

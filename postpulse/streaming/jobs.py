@@ -30,7 +30,7 @@ from postpulse.functions.scoring import Lexicon
 from postpulse.operators import metrics as M
 from postpulse.operators import posts as P
 from postpulse.operators.quarantine import malformed_messages
-from postpulse.schemas import STORE_COLUMNS
+from postpulse.schemas import STORE, STORE_COLUMNS
 from postpulse.streaming import sinks as S
 
 
@@ -117,17 +117,30 @@ class SentimentJob:
     with_metrics: bool = True
     dedup_delay: str | None = None
     dedup: bool = False
+    score_once: bool = True
 
 
 def start_sentiment_job(messages: DataFrame, lexicon: Lexicon, job: SentimentJob) -> list[StreamingQuery]:
-    """Start the main job's queries over ``messages`` (Kafka source columns)."""
+    """Start the main job's queries over ``messages`` (Kafka source columns).
+
+    With ``score_once`` (the default) only the store query decodes and scores;
+    the monitor and the running metrics read the store's committed files as a
+    stream, so each message is scored once instead of once per query, at the
+    cost of showing rows when the store commits them. Otherwise every query
+    reads and scores the source itself.
+    """
     keep = ("broker_time", "partition", "offset") if job.dedup else ()
     source = messages.withColumnRenamed("timestamp", "broker_time") if job.dedup else messages
     scored = score_stream(source, lexicon, keep=keep)
     if job.dedup:
         scored = drop_resent(scored, job.dedup_delay).select(*STORE_COLUMNS)
     ck = job.checkpoints.rstrip("/")
-    queries = [S.store_sink(scored, job.store, f"{ck}/store", job.trigger, job.available_now)]
+    store_query = S.store_sink(scored, job.store, f"{ck}/store", job.trigger, job.available_now)
+    queries = [store_query]
+    if job.score_once and (job.with_monitor or job.with_metrics):
+        if job.available_now:
+            store_query.awaitTermination()
+        scored = messages.sparkSession.readStream.schema(STORE).parquet(job.store)
     if job.with_monitor:
         view = P.monitor_view(scored)
         if job.monitor:
