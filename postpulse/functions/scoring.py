@@ -18,27 +18,29 @@ Rules, applied to the lower-cased cleaned text split on whitespace runs:
 Integer sums and one final division make the scores independent of evaluation
 order, so every partitioning and every engine gives the same doubles.
 
-The scorer is a single pass of Spark higher-order functions over the token
-array: a ``transform`` that looks each token up, then an ``aggregate`` that
-carries the previous tokens' modifier and negator state. Nothing leaves the JVM
-and nothing is shuffled, so scoring is a narrow per-row projection that works
-unchanged on batch and streaming input.
-
-The lexicon travels with the plan as a constant map, guarded by a hash-set
-membership test so that only hits pay for the map lookup. A lexicon is a
-curated word list, but its size is still checked when it is loaded:
-:func:`load_lexicon` refuses one above ``max_entries`` rather than ship an
-unbounded constant to every task.
+Two ways to score, chosen by the lexicon's size (checked when it is loaded):
+
+* **Inline** (up to ``MAX_INLINE_ENTRIES`` words): one pass of Spark
+  higher-order functions over each row's token array. A ``transform`` looks
+  each token up in the lexicon, shipped with the plan as a constant hashed
+  lookup; an ``aggregate`` carries the previous tokens' modifier and negator
+  state. A narrow projection: nothing is shuffled, and it works unchanged on
+  streams.
+* **Joined** (larger lexicons, batch only): tokens are exploded with their
+  neighbours, joined to the lexicon table (adaptive execution broadcasts it
+  when its measured size allows, and splits hot words otherwise), summed per
+  row and joined back to the rows, which are first checkpointed with a row id.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import clean_text, split_tokens
+from postpulse.functions.constants import hashed_lookup, in_list, sql_column, sql_int, sql_string
+from postpulse.functions.text import SPACE_RUN_PATTERN, clean_text, split_tokens
 
 #: Tokens that negate the next scored word (or the word after a modifier).
 DEFAULT_NEGATORS = ("no", "not", "never")
@@ -47,47 +49,38 @@ DEFAULT_NEGATORS = ("no", "not", "never")
 POSITIVE_ABOVE = 0.1
 NEGATIVE_BELOW = -0.1
 
-#: Largest lexicon that is inlined into the plan as a constant map.
-MAX_INLINE_ENTRIES = 100_000
+#: Largest lexicon that is inlined into the plan; larger ones are joined.
+MAX_INLINE_ENTRIES = 50_000
 
 _WEIGHT_TYPE = "struct<polarity:int,subjectivity:int,intensity:int>"
 
 
 class LexiconTooLarge(ValueError):
-    """Raised when a lexicon exceeds the size that may be inlined into a plan."""
+    """Raised when an inline lexicon is asked of a table above the inline limit."""
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A size-checked scoring lexicon: ``(word, polarity, subjectivity, intensity)`` rows."""
+    """A scoring lexicon: inline ``(word, polarity, subjectivity, intensity)`` rows, or a table.
+
+    ``table`` is set (and ``entries`` empty) for a lexicon too large to inline.
+    """
 
     entries: tuple[tuple[str, int | None, int | None, int | None], ...]
     negators: tuple[str, ...] = DEFAULT_NEGATORS
+    table: DataFrame | None = field(default=None, compare=False)
+
+    @property
+    def inline(self) -> bool:
+        return self.table is None
 
     @property
     def words(self) -> list[str]:
         return [e[0] for e in self.entries]
 
-    def weights_map(self) -> Column:
-        """Constant map from word to ``struct(polarity, subjectivity, intensity)``."""
-        if not self.entries:
-            return F.lit(None).cast(f"map<string,{_WEIGHT_TYPE}>")
-        keys = F.array(*[F.lit(w) for w, *_ in self.entries])
-        values = F.array(
-            *[
-                F.struct(
-                    F.lit(p).cast("int").alias("polarity"),
-                    F.lit(s).cast("int").alias("subjectivity"),
-                    F.lit(i).cast("int").alias("intensity"),
-                )
-                for _, p, s, i in self.entries
-            ]
-        )
-        return F.map_from_arrays(keys, values)
-
 
 def lexicon_from_rows(rows, negators=DEFAULT_NEGATORS) -> Lexicon:
-    """Build a :class:`Lexicon` from ``(word, polarity, subjectivity, intensity)`` tuples.
+    """Build an inline :class:`Lexicon` from ``(word, polarity, subjectivity, intensity)`` tuples.
 
     Words are lower-cased; rows with a null word are ignored. The first row of a
     repeated word wins.
@@ -102,48 +95,50 @@ def lexicon_from_rows(rows, negators=DEFAULT_NEGATORS) -> Lexicon:
     return Lexicon(tuple(seen[w] for w in sorted(seen)), tuple(n.lower() for n in negators))
 
 
+def _normalised(lexicon: DataFrame) -> DataFrame:
+    return lexicon.select(
+        F.lower(F.col("word").cast("string")).alias("word"),
+        F.col("polarity").cast("int").alias("polarity"),
+        F.col("subjectivity").cast("int").alias("subjectivity"),
+        F.col("intensity").cast("int").alias("intensity"),
+    ).where(F.col("word").isNotNull())
+
+
 def load_lexicon(
     lexicon: DataFrame,
     negators=DEFAULT_NEGATORS,
     max_entries: int = MAX_INLINE_ENTRIES,
+    allow_join: bool = True,
 ) -> Lexicon:
-    """Read a lexicon table, checking its size before it is brought to the driver.
+    """Read a lexicon table, checking its size before anything reaches the driver.
 
-    At most ``max_entries + 1`` rows are fetched; a larger table raises
-    :class:`LexiconTooLarge`.
+    At most ``max_entries + 1`` rows are fetched. A larger table is scored by
+    joining (``allow_join``) or refused with :class:`LexiconTooLarge`.
     """
-    rows = (
-        lexicon.select(
-            F.col("word").cast("string"),
-            F.col("polarity").cast("int"),
-            F.col("subjectivity").cast("int"),
-            F.col("intensity").cast("int"),
-        )
-        .limit(max_entries + 1)
-        .collect()
-    )
-    if len(rows) > max_entries:
-        raise LexiconTooLarge(
-            f"lexicon has more than {max_entries} entries; raise max_entries only "
-            "if executors can hold it as a constant"
-        )
-    return lexicon_from_rows([tuple(r) for r in rows], negators)
-
-
-def score_struct(cleaned: Column | str, lexicon: Lexicon) -> Column:
-    """``struct(polarity double, subjectivity double)`` of already cleaned text."""
-    cleaned_col = F.col(cleaned) if isinstance(cleaned, str) else cleaned
-    weights = lexicon.weights_map()
-    words = lexicon.words
-    negators = list(lexicon.negators)
-    null_weight = F.lit(None).cast(_WEIGHT_TYPE)
-
-    def lookup(t: Column) -> Column:
-        w = F.when(t.isin(words), weights[t]).otherwise(null_weight) if words else null_weight
-        return F.struct(w.alias("w"), t.isin(negators).alias("neg"))
-
-    info = F.transform(split_tokens(cleaned_col), lookup)
-
+    table = _normalised(lexicon)
+    rows = table.limit(max_entries + 1).collect()
+    if len(rows) <= max_entries:
+        return lexicon_from_rows([tuple(r) for r in rows], negators)
+    if not allow_join:
+        raise LexiconTooLarge(f"lexicon has more than {max_entries} entries")
+    return Lexicon((), tuple(n.lower() for n in negators), table.dropDuplicates(["word"]))
+
+
+def _token_info_sql(cleaned: str, lexicon: Lexicon) -> str:
+    """SQL: array of ``struct(w: weights or null, neg: boolean)``, one per token of ``cleaned``."""
+    null_weight = f"CAST(NULL AS {_WEIGHT_TYPE})"
+    weights = [
+        f"named_struct('polarity', {sql_int(p)}, 'subjectivity', {sql_int(s)}, 'intensity', {sql_int(i)})"
+        for _, p, s, i in lexicon.entries
+    ]
+    lookup = hashed_lookup("t", lexicon.words, weights, null_weight)
+    negated = f"t IN ({in_list(lexicon.negators)})" if lexicon.negators else "false"
+    tokens = f"filter(split(lower({sql_column(cleaned)}), {sql_string(SPACE_RUN_PATTERN)}), x -> x != '')"
+    return f"transform({tokens}, t -> named_struct('w', {lookup}, 'neg', {negated}))"
+
+
+def _fold(info: Column) -> Column:
+    """Fold the token infos into ``struct(polarity, subjectivity)`` by the rules above."""
     init = F.struct(
         F.lit(None).cast("int").alias("mod"),
         F.lit(False).alias("neg1"),
@@ -173,23 +168,68 @@ def score_struct(cleaned: Column | str, lexicon: Lexicon) -> Column:
         )
 
     def finish(acc: Column) -> Column:
-        hits = acc["hits"].cast("double")
-        return F.struct(
-            F.when(acc["hits"] > 0, acc["sp"].cast("double") / (F.lit(20000.0) * hits))
-            .otherwise(F.lit(0.0))
-            .alias("polarity"),
-            F.when(acc["hits"] > 0, acc["ss"].cast("double") / (F.lit(10000.0) * hits))
-            .otherwise(F.lit(0.0))
-            .alias("subjectivity"),
-        )
+        return _scores(acc["sp"], acc["ss"], acc["hits"])
+
+    return F.aggregate(info, init, step, finish)
 
-    folded = F.aggregate(info, init, step, finish)
-    return F.coalesce(
-        folded,
-        F.struct(F.lit(0.0).alias("polarity"), F.lit(0.0).alias("subjectivity")),
+
+def _scores(sp: Column, ss: Column, hits: Column) -> Column:
+    h = hits.cast("double")
+    return F.struct(
+        F.when(hits > 0, sp.cast("double") / (F.lit(20000.0) * h)).otherwise(F.lit(0.0)).alias("polarity"),
+        F.when(hits > 0, ss.cast("double") / (F.lit(10000.0) * h)).otherwise(F.lit(0.0)).alias("subjectivity"),
     )
 
 
+def _zero() -> Column:
+    return F.struct(F.lit(0.0).alias("polarity"), F.lit(0.0).alias("subjectivity"))
+
+
+def score_struct(cleaned: str, lexicon: Lexicon) -> Column:
+    """``struct(polarity double, subjectivity double)`` of the cleaned text in column ``cleaned``.
+
+    Inline lexicons only; use :func:`score_text` for any lexicon.
+    """
+    if not lexicon.inline:
+        raise LexiconTooLarge("this lexicon is scored by joining; use score_text")
+    return F.coalesce(_fold(F.expr(_token_info_sql(cleaned, lexicon))), _zero())
+
+
+def _score_by_join(df: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``_score`` by exploding tokens and joining them to the lexicon table."""
+    from postpulse.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    rid = "_pp_row"
+    base = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tokens = split_tokens(F.col("cleaned_text"))
+    n = F.size(tokens)
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(tokens, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(F.array(F.lit(None).cast("string"), F.lit(None).cast("string")), F.slice(tokens, 1, F.greatest(n - 2, F.lit(0))))
+    zipped = base.select(rid, F.explode(F.arrays_zip(tokens.alias("t"), prev.alias("p1"), prev2.alias("p2"))).alias("z"))
+    toks = zipped.select(rid, F.col("z.t").alias("t"), F.col("z.p1").alias("p1"), F.col("z.p2").alias("p2"))
+    lex = lexicon.table
+    scored_words = lex.where(F.col("polarity").isNotNull()).select(
+        F.col("word").alias("t"), F.col("polarity").alias("pol"), F.col("subjectivity").alias("subj")
+    )
+    modifiers = lex.where(
+        F.col("polarity").isNull() & F.col("subjectivity").isNull() & F.col("intensity").isNotNull()
+    ).select(F.col("word").alias("p1"), F.col("intensity").alias("m"))
+    hits = toks.join(scored_words, on="t", how="inner").join(modifiers, on="p1", how="left")
+    negators = list(lexicon.negators)
+    negated = F.coalesce(F.col("p1").isin(negators), F.lit(False)) | (
+        F.col("m").isNotNull() & F.coalesce(F.col("p2").isin(negators), F.lit(False))
+    )
+    m = F.coalesce(F.col("m"), F.lit(100))
+    p = F.least(F.greatest(F.col("pol") * m, F.lit(-10000)), F.lit(10000)).cast("long") * F.when(negated, -1).otherwise(2)
+    s = F.least(F.coalesce(F.col("subj"), F.lit(0)) * m, F.lit(10000)).cast("long")
+    sums = hits.groupBy(rid).agg(F.sum(p).alias("sp"), F.sum(s).alias("ss"), F.count(F.lit(1)).alias("hits"))
+    joined = base.join(sums, on=rid, how="left")
+    return joined.withColumn(
+        "_score", F.coalesce(_scores(F.col("sp"), F.col("ss"), F.col("hits")), _zero())
+    ).drop(rid, "sp", "ss", "hits")
+
+
 def classify_sentiment(
     polarity: Column | str,
     positive_above: float = POSITIVE_ABOVE,
@@ -219,9 +259,11 @@ def score_text(
 
     One row out per row in; the text is cleaned once and scored in one pass.
     """
-    scored = df.withColumn("cleaned_text", clean_text(F.col(text))).withColumn(
-        "_score", score_struct(F.col("cleaned_text"), lexicon)
-    )
+    cleaned = df.withColumn("cleaned_text", clean_text(F.col(text)))
+    if lexicon.inline:
+        scored = cleaned.withColumn("_score", score_struct("cleaned_text", lexicon))
+    else:
+        scored = _score_by_join(cleaned, lexicon)
     scored = scored.withColumns(
         {
             "polarity": F.col("_score.polarity"),

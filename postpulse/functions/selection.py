@@ -6,11 +6,11 @@ is lower-cased and split on whitespace; it matches a text when every one of its
 words is among the text's tokens, in any order or place. The ``#`` belongs to
 its token, so ``#AI`` matches ``#ai`` but neither ``AI`` nor ``#AIR``.
 
-Matching is one ``aggregate`` over the token array: the accumulator holds one
-flag per distinct keyword word, set when a token equals that word (a hash-set
-test skips every other token). The final step turns the flags into the list of
-matching rules. The token array is computed once per row, nothing is shuffled,
-and the operator works on streams as well as tables.
+Matching is one expression per row: each token is looked up in the constant
+vocabulary of all rule words (a hashed lookup, so tokens outside it cost one
+hash-set test), giving the set of matched words; each rule then checks that
+its words are all in that set. Nothing is shuffled, and the operator works on
+streams as well as tables.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.constants import hashed_lookup, sql_column, sql_string
 from postpulse.functions.text import WORD_CLASS
 
 #: Keywords the producer tracks by default.
@@ -78,52 +79,41 @@ def post_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
 
 
-def matching_rules(text: Column | str, rules, lang: Column | str | None = None) -> Column:
-    """Array of the ids of ``rules`` that ``text`` (and ``lang``) satisfy, in rule order.
+def matching_rules(text: str, rules, lang: str | None = None) -> Column:
+    """Array of the ids of ``rules`` that column ``text`` (and column ``lang``) satisfy, in rule order.
 
-    Null text matches nothing. A rule without words never matches.
+    Null text matches nothing; a rule without words never matches.
     """
-    rules = [r for r in rules]
-    lang_col = None if lang is None else (F.col(lang) if isinstance(lang, str) else lang)
+    rules = [r for r in rules if r.words]
     vocab = sorted({w for r in rules for w in r.words})
-    index = {w: i for i, w in enumerate(vocab)}
-    if not rules or not vocab:
+    if not rules:
         return F.array().cast("array<bigint>")
-
-    word_pos = F.map_from_arrays(
-        F.array(*[F.lit(w) for w in vocab]), F.array(*[F.lit(i) for i in range(len(vocab))])
-    )
-    init = F.array_repeat(F.lit(False), len(vocab))
-
-    def step(acc: Column, t: Column) -> Column:
-        pos = F.when(t.isin(vocab), word_pos[t])
-        return F.when(pos.isNull(), acc).otherwise(
-            F.transform(acc, lambda seen, j: seen | (j == pos))
-        )
-
-    def finish(acc: Column) -> Column:
-        picked = []
-        for r in rules:
-            if not r.words:
-                continue
-            cond = None
-            for w in r.words:
-                term = acc[index[w]]
-                cond = term if cond is None else (cond & term)
-            if r.lang is not None:
-                lang_ok = F.lit(False) if lang_col is None else F.coalesce(lang_col == F.lit(r.lang), F.lit(False))
-                cond = cond & lang_ok
-            picked.append(F.when(cond, F.lit(r.rule_id).cast("bigint")))
-        return F.filter(F.array(*picked), lambda x: x.isNotNull())
-
-    c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.isNull(), F.array().cast("array<bigint>")).otherwise(
-        F.aggregate(post_tokens(c), init, step, finish)
-    )
-
-
-def keyword_match(text: Column | str, keywords=DEFAULT_KEYWORDS) -> Column:
-    """True when ``text`` matches any of ``keywords``; null text gives false."""
+    text_sql = _column_sql(text)
+    lang_sql = None if lang is None else _column_sql(lang)
+    index = {w: i for i, w in enumerate(vocab)}
+    position = hashed_lookup("t", vocab, [str(i) for i in range(len(vocab))], "-1")
+    tokens = f"regexp_extract_all(lower({text_sql}), {sql_string(TOKEN_PATTERN)}, 0)"
+    matched = f"array_distinct(filter(transform({tokens}, t -> {position}), p -> p >= 0))"
+    picks = []
+    for r in rules:
+        cond = " AND ".join(f"array_contains(m, {index[w]})" for w in r.words)
+        if r.lang is not None:
+            lang_ok = "false" if lang_sql is None else f"coalesce({lang_sql} = {sql_string(r.lang)}, false)"
+            cond = f"({cond}) AND {lang_ok}"
+        picks.append(f"IF({cond}, CAST({int(r.rule_id)} AS BIGINT), NULL)")
+    chosen = f"filter(array({', '.join(picks)}), x -> x IS NOT NULL)"
+    sql = f"coalesce(transform(array({matched}), m -> {chosen})[0], CAST(array() AS ARRAY<BIGINT>))"
+    return F.expr(sql)
+
+
+def _column_sql(c: str) -> str:
+    if isinstance(c, str):
+        return sql_column(c)
+    raise TypeError("pass a column name; give a computed column a name first")
+
+
+def keyword_match(text: str, keywords=DEFAULT_KEYWORDS) -> Column:
+    """True when column ``text`` matches any of ``keywords``; null text gives false."""
     return F.size(matching_rules(text, rules_from_keywords(keywords))) > 0
 
 

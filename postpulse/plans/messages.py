@@ -14,7 +14,7 @@ from postpulse.functions import text as T
 from postpulse.functions.codec import decode_utf8 as decode_utf8_col
 from postpulse.functions.codec import parse_created_at as parse_created_at_col
 from postpulse.functions.scoring import classify_sentiment as classify_col
-from postpulse.functions.scoring import score_struct
+from postpulse.functions.scoring import score_text
 from postpulse.operators import metrics as M
 from postpulse.operators import posts as P
 from postpulse.operators.quarantine import malformed_messages as malformed_op
@@ -83,8 +83,8 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
     posts = I.decoded(spark, folder, keep=("partition", "offset"))
-    lex = I.lexicon(spark, folder)
-    return posts.select("partition", "offset", score_struct(T.clean_text(F.col("text")), lex).alias("s"))
+    scored = score_text(posts, I.lexicon(spark, folder), keep_cleaned=False)
+    return scored.select("partition", "offset", F.struct("polarity", "subjectivity").alias("s"))
 
 
 def polarity(spark: SparkSession, folder: str) -> DataFrame:

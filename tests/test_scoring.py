@@ -107,7 +107,22 @@ def test_lexicon_size_is_checked(spark):
     df = spark.createDataFrame([(f"w{i}", 1, 1, None) for i in range(30)], "word string, polarity int, subjectivity int, intensity int")
     assert len(load_lexicon(df, max_entries=30).entries) == 30
     with pytest.raises(LexiconTooLarge):
-        load_lexicon(df, max_entries=29)
+        load_lexicon(df, max_entries=29, allow_join=False)
+    assert not load_lexicon(df, max_entries=29).inline
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_joined_lexicon_scores_like_the_inline_one(spark, request, which):
+    folder = request.getfixturevalue(which)
+    table = read_table(spark, folder, "lexicon")
+    inline = load_lexicon(table)
+    joined = load_lexicon(table, max_entries=5)
+    assert inline.inline and not joined.inline
+    posts = I.decoded(spark, folder, keep=("partition", "offset"))
+    a = score_text(posts, inline).select("partition", "offset", "cleaned_text", "polarity", "subjectivity", "sentiment")
+    b = score_text(posts, joined).select("partition", "offset", "cleaned_text", "polarity", "subjectivity", "sentiment")
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_scores_do_not_depend_on_partitioning(spark, sf001):
