@@ -68,3 +68,11 @@ def union_batches(*frames: DataFrame, columns=tuple(STORE.fieldNames())) -> Data
             )
         )
     return reduce(lambda a, b: a.unionByName(b), aligned)
+
+
+def label_changes(rescored: DataFrame) -> DataFrame:
+    """Counts of (stored label, rescored label) pairs: how a lexicon change moves posts.
+
+    A null stored label is its own group.
+    """
+    return rescored.groupBy("stored_sentiment", "sentiment").agg(F.count(F.lit(1)).alias("posts"))

@@ -43,8 +43,14 @@ def newest_first(store: DataFrame, num_ranges: int | None = None) -> DataFrame:
     range). The numbered ranges are checkpointed to the session's checkpoint
     folder so that the counts and the numbers come from the same data.
     """
-    ranged = store.repartitionByRange(num_ranges, *newest_first_order()) if num_ranges else store.repartitionByRange(*newest_first_order())
-    numbered = ranged.sortWithinPartitions(*newest_first_order()).withColumn("_rid", F.monotonically_increasing_id())
+    # Rows equal in (timestamp, id) are identical, so any order among them is
+    # right; their input position breaks the tie so that a large group of
+    # copies spreads over several ranges instead of filling one. It is taken
+    # before the shuffle, from the scan, so a retried task reproduces it.
+    order = (*newest_first_order(), F.col("_seq").asc())
+    keyed = store.withColumn("_seq", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(num_ranges, *order) if num_ranges else keyed.repartitionByRange(*order)
+    numbered = ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())
     numbered = numbered.checkpoint(eager=True)
     local_mask = (1 << _LOCAL_BITS) - 1
     numbered = numbered.withColumns(

@@ -55,3 +55,22 @@ def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -
         "avg_subjectivity",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("positive", "neutral", "negative")],
     )
+
+
+def rule_trend(scored: DataFrame, rules: list[Rule], bucket: str = "1 hour") -> DataFrame:
+    """Per rule and ``bucket`` of authoring time: matching rows and their mean scores.
+
+    Rows without a readable authoring time are left out.
+    """
+    from postpulse.operators.metrics import with_event_time
+
+    timed = with_event_time(scored.select("text", "lang", "created_at", "polarity", "subjectivity", "sentiment"))
+    pairs = rule_matches(timed, rules).where(F.col("event_time").isNotNull())
+    return pairs.groupBy("rule_id", F.window("event_time", bucket).start.alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg("polarity").alias("avg_polarity"),
+        F.avg("subjectivity").alias("avg_subjectivity"),
+        F.count_if(F.col("sentiment") == F.lit("Positive")).cast("bigint").alias("positive"),
+        F.count_if(F.col("sentiment") == F.lit("Neutral")).cast("bigint").alias("neutral"),
+        F.count_if(F.col("sentiment") == F.lit("Negative")).cast("bigint").alias("negative"),
+    )

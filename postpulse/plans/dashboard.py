@@ -84,3 +84,8 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The committed archive and newly scored messages as one table, by column name."""
     return A.union_batches(I.store(spark, folder), I.scored(spark, folder))
 
+
+
+def rescore_label_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored posts move from each stored label to each rescored label."""
+    return A.label_changes(A.rescore(I.store(spark, folder), I.lexicon(spark, folder)))

@@ -15,7 +15,7 @@ from postpulse.functions.codec import format_created_at as format_created_at_col
 from postpulse.functions.codec import ingest_timestamp as ingest_timestamp_col
 from postpulse.functions.selection import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, keyword_match, language_match
 from postpulse.operators import posts as P
-from postpulse.operators.rules import rule_matches, rule_sentiment
+from postpulse.operators.rules import rule_matches, rule_sentiment, rule_trend
 from postpulse.plans import inputs as I
 from postpulse.sources.messages import DEFAULT_TOPIC
 from postpulse.sources.tables import ensure_parallelism
@@ -117,3 +117,9 @@ def keyword_rule_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per tracked-keyword rule: matching messages, mean scores and label counts."""
     rules, table = I.rules(spark, folder)
     return rule_sentiment(I.scored(spark, folder, keep_cleaned=False), rules, table)
+
+
+def sentiment_by_rule_trend(spark: SparkSession, folder: str, bucket: str = "1 hour") -> DataFrame:
+    """Per tracked-keyword rule and hour of authoring time: matching messages and their sentiment."""
+    rules, _ = I.rules(spark, folder)
+    return rule_trend(I.scored(spark, folder, keep_cleaned=False), rules, bucket)

@@ -56,3 +56,11 @@ def test_union_batches_aligns_by_name(spark, sf001):
     assert both.count() == archive.count() + fresh.count()
     assert both.where(F.col("cleaned_text").isNotNull()).count() <= fresh.count()
     assert PD.union_batches(spark, sf001).count() == both.count()
+
+
+def test_label_changes_sum_to_the_store(spark, sf001):
+    changes = PD.rescore_label_changes(spark, sf001).collect()
+    assert sum(r["posts"] for r in changes) == I.store(spark, sf001).count()
+    rescored = PD.rescore_archive(spark, sf001)
+    changed = rescored.where("changed").count()
+    assert changed == sum(r["posts"] for r in changes if r["stored_sentiment"] != r["sentiment"])

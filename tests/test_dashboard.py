@@ -132,3 +132,14 @@ def test_to_fixed_against_exact_decimal(spark):
     got = df.select("x", D.to_fixed(F.col("x"), 2).alias("t2"), D.to_fixed(F.col("x"), 3).alias("t3")).collect()
     bad = [(r["x"], r["t2"], r["t3"]) for r in got if (r["t2"], r["t3"]) != (_js_to_fixed(r["x"], 2), _js_to_fixed(r["x"], 3))]
     assert not bad, bad[:5]
+
+
+def test_newest_first_spreads_a_large_group_of_copies(spark):
+    one = ("7", "same", "c", None, None, 5.0, 0.1, 0.2, "Neutral")
+    rows = [one] * 3000 + [(str(i), "t", "c", None, None, float(i), 0.0, 0.0, "Neutral") for i in range(1000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    numbered = D.newest_first(df, num_ranges=8)
+    got = numbered.select("position").orderBy("position").collect()
+    assert [r[0] for r in got] == list(range(1, 4001))
+    per_range = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_range) < 3000

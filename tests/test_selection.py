@@ -88,3 +88,23 @@ def test_rule_table_size_is_checked(spark):
     assert len(load_rules(df, max_rules=5)) == 5
     with pytest.raises(ValueError):
         load_rules(df, max_rules=4)
+
+
+def test_rule_trend_matches_python(spark, sf001):
+    import datetime as dt
+
+    from postpulse.functions.codec import parse_created_at
+
+    scored = I.scored(spark, sf001).withColumn("event_time", parse_created_at("created_at")).collect()
+    rules_rows = read_table(spark, sf001, "track_rules").collect()
+    want = Counter()
+    for r in scored:
+        if r["event_time"] is None:
+            continue
+        hour = r["event_time"].replace(minute=0, second=0, microsecond=0)
+        for rule in rules_rows:
+            words = keyword_words(rule["keyword"])
+            if (not rule["lang"] or r["lang"] == rule["lang"]) and brute.matches(r["text"], words):
+                want[(rule["rule_id"], hour)] += 1
+    got = {(r["rule_id"], r["bucket_start"]): r["count"] for r in PP.sentiment_by_rule_trend(spark, sf001).collect()}
+    assert got == dict(want) and isinstance(next(iter(got))[1], dt.datetime)
