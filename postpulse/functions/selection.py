@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.constants import hashed_lookup, sql_column, sql_string
-from postpulse.functions.text import WORD_CLASS
+from postpulse.functions.text import SPACE_RUN_PATTERN, WORD_CLASS
 
 #: Keywords the producer tracks by default.
 DEFAULT_KEYWORDS = ("#AI", "artificial intelligence")
@@ -59,13 +59,18 @@ def rules_from_keywords(keywords) -> list[Rule]:
     return [Rule(i, keyword_words(k)) for i, k in enumerate(keywords)]
 
 
-def load_rules(track_rules: DataFrame, max_rules: int = MAX_INLINE_RULES) -> list[Rule]:
+def load_rules(track_rules: DataFrame, max_rules: int = MAX_INLINE_RULES, allow_join: bool = False):
     """Read a ``rule_id, keyword, lang`` table, checking its size first.
 
-    A rule whose ``lang`` is null or empty accepts any language.
+    Returns the rules as a list when there are at most ``max_rules``. A larger
+    table raises :class:`TooManyRules`, or with ``allow_join`` is returned as a
+    table of rule words for :func:`rule_words` based matching by join. A rule
+    whose ``lang`` is null or empty accepts any language.
     """
     rows = track_rules.select("rule_id", "keyword", "lang").limit(max_rules + 1).collect()
     if len(rows) > max_rules:
+        if allow_join:
+            return rule_words(track_rules)
         raise TooManyRules(f"more than {max_rules} rules")
     return [
         Rule(int(r["rule_id"]), keyword_words(r["keyword"]), r["lang"] if r["lang"] else None)
@@ -73,6 +78,26 @@ def load_rules(track_rules: DataFrame, max_rules: int = MAX_INLINE_RULES) -> lis
     ]
 
 
+def rule_words(track_rules: DataFrame) -> DataFrame:
+    """One row per (rule, distinct keyword word): ``rule_id, rule_lang, word, n_words``.
+
+    Words are the keyword lower-cased and split on whitespace runs, as for
+    inline rules; ``rule_lang`` is null when the rule accepts any language.
+    """
+    words = F.array_distinct(
+        F.filter(F.split(F.lower(F.col("keyword")), SPACE_RUN_PATTERN), lambda w: w != F.lit(""))
+    )
+    return (
+        track_rules.select(
+            F.col("rule_id").cast("bigint").alias("rule_id"),
+            F.when(F.col("lang") == F.lit(""), F.lit(None)).otherwise(F.col("lang")).alias("rule_lang"),
+            words.alias("words"),
+        )
+        .where(F.size("words") > 0)
+        .select("rule_id", "rule_lang", F.explode("words").alias("word"), F.size("words").alias("n_words"))
+    )
+
+
 def post_tokens(text: Column | str) -> Column:
     """Lower-cased tokens of ``text``: ``#?`` followed by word characters."""
     c = F.col(text) if isinstance(text, str) else text

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.selection import Rule, matching_rules
+from postpulse.functions.selection import Rule, matching_rules, post_tokens
 
 
 def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
@@ -20,11 +20,15 @@ def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     return spark.createDataFrame([(r.rule_id,) for r in rules], "rule_id bigint")
 
 
-def rule_matches(rows: DataFrame, rules: list[Rule], text: str = "text", lang: str = "lang") -> DataFrame:
+def rule_matches(rows: DataFrame, rules, text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per (input row, rule it matches), with ``rule_id`` added in front.
 
-    Repeated input rows give repeated pairs.
+    ``rules`` is a list of :class:`Rule` (matched inline) or a table of rule
+    words from :func:`postpulse.functions.selection.rule_words` (matched by
+    join). Repeated input rows give repeated pairs.
     """
+    if isinstance(rules, DataFrame):
+        return _rule_matches_by_join(rows, rules, text, lang)
     matched = rows.withColumn("_rules", matching_rules(text, rules, lang))
     # explode_outer keeps the matcher out of any filter that Spark would infer
     # from an inner explode (and push below the projection, matching twice).
@@ -32,6 +36,34 @@ def rule_matches(rows: DataFrame, rules: list[Rule], text: str = "text", lang: s
     return pairs.where(F.col("rule_id").isNotNull())
 
 
+def _rule_matches_by_join(rows: DataFrame, words: DataFrame, text: str, lang: str) -> DataFrame:
+    """Match a large rule table: join each row's distinct tokens to the rule words.
+
+    Rows get an id and are checkpointed, so that the matches can be joined back
+    to exactly the rows they came from. A (row, rule) pair matches when the
+    number of the rule's words among the row's tokens equals the rule's word
+    count, and the language condition holds.
+    """
+    from postpulse.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    rid = "_pp_row"
+    base = rows.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tokens = base.select(
+        rid, F.col(lang).alias("_lang"), F.explode(F.array_distinct(post_tokens(F.col(text)))).alias("word")
+    )
+    hits = tokens.join(words, on="word", how="inner").where(
+        F.col("rule_lang").isNull() | F.coalesce(F.col("_lang") == F.col("rule_lang"), F.lit(False))
+    )
+    matched = (
+        hits.groupBy(rid, "rule_id", "n_words")
+        .agg(F.count(F.lit(1)).alias("_found"))
+        .where(F.col("_found") == F.col("n_words"))
+        .select(rid, "rule_id")
+    )
+    return base.join(matched, on=rid, how="inner").select("rule_id", *rows.columns)
+
+
 def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -> DataFrame:
     """Per rule: matching rows, mean scores (null with no match) and label counts.
 
@@ -46,8 +78,9 @@ def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -
         F.count_if(F.col("sentiment") == F.lit("Neutral")).alias("neutral"),
         F.count_if(F.col("sentiment") == F.lit("Negative")).alias("negative"),
     )
-    # Both sides hold one row per rule, bounded by the rule-table size check.
-    joined = all_rules.select("rule_id").join(F.broadcast(per_rule), on="rule_id", how="left")
+    # One row per rule on each side; adaptive execution broadcasts the smaller
+    # when its measured size allows.
+    joined = all_rules.select("rule_id").join(per_rule, on="rule_id", how="left")
     return joined.select(
         "rule_id",
         F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches"),

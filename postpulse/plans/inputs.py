@@ -75,7 +75,11 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return ensure_parallelism(read_table(spark, folder, LINES))
 
 
-def rules(spark: SparkSession, folder: str) -> tuple[list[Rule], DataFrame]:
-    """Tracked-keyword rules (size-checked) and the rule table's ids."""
+def rules(spark: SparkSession, folder: str) -> tuple[list[Rule] | DataFrame, DataFrame]:
+    """Tracked-keyword rules and the rule table's ids.
+
+    Rules come as a list when the table is small enough to inline (checked),
+    otherwise as a table of rule words matched by join.
+    """
     table = read_table(spark, folder, RULES)
-    return load_rules(table), table.select(F.col("rule_id").cast("bigint"))
+    return load_rules(table, allow_join=True), table.select(F.col("rule_id").cast("bigint"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.codec import encode_minimal_post, encode_post as encode_post_col
+from postpulse.functions.codec import encode_minimal_post, encode_post as encode_post_col, parse_minimal_post
+from postpulse.session import scratch_path
+from postpulse.streaming.sinks import write_lines
 from postpulse.functions.codec import format_created_at as format_created_at_col
 from postpulse.functions.codec import ingest_timestamp as ingest_timestamp_col
 from postpulse.functions.selection import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, keyword_match, language_match
@@ -97,13 +99,19 @@ def json_lines_publish(
     keywords=DEFAULT_KEYWORDS,
     language: str = DEFAULT_LANGUAGE,
 ) -> DataFrame:
-    """Selected records as JSON lines holding ``text`` and ``created_at``.
+    """Selected records written as newline-delimited JSON holding ``text`` and ``created_at``.
 
-    On the relay path the language always applies.
+    On the relay path the language always applies. The lines are written as
+    text files under the session's checkpoint folder; the result is read back
+    from them, each line with the two fields it decodes to.
     """
     selected = P.select_posts(ensure_parallelism(I.records(spark, folder)), keywords, language or DEFAULT_LANGUAGE)
-    posts = P.minimal_envelope(selected)
-    return posts.select("text", "created_at", encode_minimal_post().alias("line"))
+    lines = P.minimal_envelope(selected).select(encode_minimal_post().alias("line"))
+    path = scratch_path(spark, "json-lines")
+    write_lines(lines, path)
+    written = spark.read.text(path).select(F.col("value").alias("line"))
+    decoded = written.select(parse_minimal_post(F.col("line")).alias("p"), "line")
+    return decoded.select("p.text", "p.created_at", "line")
 
 
 def keyword_rule_matches(spark: SparkSession, folder: str) -> DataFrame:

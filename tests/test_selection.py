@@ -108,3 +108,16 @@ def test_rule_trend_matches_python(spark, sf001):
                 want[(rule["rule_id"], hour)] += 1
     got = {(r["rule_id"], r["bucket_start"]): r["count"] for r in PP.sentiment_by_rule_trend(spark, sf001).collect()}
     assert got == dict(want) and isinstance(next(iter(got))[1], dt.datetime)
+
+
+def test_large_rule_tables_are_matched_by_join(spark, sf001):
+    from postpulse.functions.selection import rule_words
+    from postpulse.operators.rules import rule_matches
+
+    table = read_table(spark, sf001, "track_rules")
+    recs = I.records(spark, sf001).select("poll_id", "id", "text", "lang")
+    inline = rule_matches(recs, load_rules(table)).select("rule_id", "poll_id", "id")
+    joined = rule_matches(recs, rule_words(table)).select("rule_id", "poll_id", "id")
+    assert isinstance(load_rules(table, max_rules=3, allow_join=True), type(table))
+    assert inline.count() == joined.count() > 0
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
