@@ -31,8 +31,8 @@ UTF8_CHAR_HEX = (
 W = r"\p{L}\p{N}_"
 S = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
-#: Decoded, cleaned and scored posts-live messages, keyed by partition and offset.
-SCORED_MESSAGES_CTE = rf"""
+#: Decoded posts-live messages (``post``), keyed by partition and offset.
+MESSAGE_POSTS_CTE = rf"""
 msg AS (
   SELECT "partition", "offset", value
   FROM post_messages WHERE topic = 'posts-live'
@@ -59,7 +59,11 @@ post AS (
     CASE WHEN json_type(j, '$.timestamp') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
          THEN CAST(json_extract(j, '$.timestamp') AS DOUBLE) END AS "timestamp"
   FROM obj
-),
+)
+"""
+
+#: Cleaned, scored and labelled posts of a ``post`` relation keyed by partition and offset.
+SCORING_CTE = rf"""
 cleaned AS (
   SELECT *,
     regexp_replace(
@@ -110,7 +114,7 @@ sums AS (
   FROM weighted GROUP BY "partition", "offset"
 ),
 scored AS (
-  SELECT c."partition", c."offset", c.id, c.text, c.created_at, c.author_id, c.lang, c."timestamp", c.cleaned_text,
+  SELECT c.*,
     CASE WHEN s.hits > 0 THEN CAST(s.sp AS DOUBLE) / (20000.0 * s.hits) ELSE 0.0 END AS polarity,
     CASE WHEN s.hits > 0 THEN CAST(s.ss AS DOUBLE) / (10000.0 * s.hits) ELSE 0.0 END AS subjectivity
   FROM cleaned c LEFT JOIN sums s USING ("partition", "offset")
@@ -122,6 +126,22 @@ labelled AS (
 )
 """
 
+#: Decoded, cleaned and scored posts-live messages, keyed by partition and offset.
+SCORED_MESSAGES_CTE = MESSAGE_POSTS_CTE + ",\n" + SCORING_CTE
+
+#: The line log decoded into two-field posts, numbered to key them.
+LINE_POSTS_CTE = """
+numbered AS (SELECT CAST(0 AS INTEGER) AS "partition", row_number() OVER () AS "offset", value FROM post_lines),
+post AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_valid(value) AND try(json_type(value)) = 'OBJECT' THEN json_extract_string(value, '$.text') END AS text,
+    CASE WHEN json_valid(value) AND try(json_type(value)) = 'OBJECT' THEN json_extract_string(value, '$.created_at') END AS created_at
+  FROM numbered
+)
+"""
+
+SCORED_LINES_CTE = LINE_POSTS_CTE + ",\n" + SCORING_CTE
+
 METRICS_BY_SENTIMENT_SQL = f"""
 WITH {SCORED_MESSAGES_CTE}
 SELECT sentiment, CAST(COUNT(*) AS BIGINT) AS count,
@@ -295,6 +315,70 @@ FORMAT_CREATED_AT_SQL = f"SELECT poll_id, id, {CREATED_AT_TEXT} AS created_at_te
 INGEST_TIMESTAMP_SQL = f'SELECT poll_id, id, {EPOCH_SECONDS} AS "timestamp" FROM api_records'
 
 
+PARSE_MINIMAL_POST_SQL = f"WITH {LINE_POSTS_CTE} SELECT text, created_at FROM post"
+
+SCORE_MINIMAL_POSTS_SQL = f"""
+WITH {SCORED_LINES_CTE}
+SELECT text, created_at, polarity, subjectivity, sentiment FROM labelled
+"""
+
+LINE_SOURCE_SQL = "SELECT value FROM post_lines"
+KAFKA_SOURCE_SQL = "SELECT value FROM post_messages WHERE topic = 'posts-live'"
+
+LATE_POSTS_SQL = f"""
+WITH {MESSAGE_POSTS_CTE},
+timed AS (SELECT *, {EVENT_TIME_EXPR} AS event_time FROM post)
+SELECT "partition", "offset", id, CAST(event_time AS TIMESTAMP) AS event_time,
+       "timestamp" - CAST(epoch_us(event_time) AS DOUBLE) / 1000000.0 AS lag_seconds
+FROM timed
+WHERE "timestamp" IS NOT NULL AND event_time IS NOT NULL
+  AND "timestamp" - CAST(epoch_us(event_time) AS DOUBLE) / 1000000.0 > 86400.0
+"""
+
+#: Rule words and the rule each scored message matches.
+RULE_PAIRS_CTE = f"""
+rules AS (
+  SELECT rule_id, NULLIF(lang, '') AS rule_lang,
+         list_distinct(list_filter(string_split_regex(lower(keyword), '[{S}]+'), lambda x: x <> '')) AS words
+  FROM track_rules
+),
+pairs AS (
+  SELECT r.rule_id, l.*
+  FROM labelled l JOIN rules r
+    ON l.text IS NOT NULL AND len(r.words) > 0
+   AND len(list_filter(r.words, lambda w: NOT list_contains({RECORD_TOKENS}, w))) = 0
+   AND (r.rule_lang IS NULL OR l.lang = r.rule_lang)
+)
+"""
+
+KEYWORD_RULE_SENTIMENT_SQL = f"""
+WITH {SCORED_MESSAGES_CTE}, {RULE_PAIRS_CTE},
+per_rule AS (
+  SELECT rule_id, COUNT(*) AS matches, AVG(polarity) AS ap, AVG(subjectivity) AS asj,
+         COUNT_IF(sentiment = 'Positive') AS pos, COUNT_IF(sentiment = 'Neutral') AS neu,
+         COUNT_IF(sentiment = 'Negative') AS neg
+  FROM pairs GROUP BY rule_id
+)
+SELECT t.rule_id, CAST(COALESCE(p.matches, 0) AS BIGINT) AS matches, p.ap AS avg_polarity, p.asj AS avg_subjectivity,
+       CAST(COALESCE(p.pos, 0) AS BIGINT) AS positive, CAST(COALESCE(p.neu, 0) AS BIGINT) AS neutral,
+       CAST(COALESCE(p.neg, 0) AS BIGINT) AS negative
+FROM track_rules t LEFT JOIN per_rule p USING (rule_id)
+"""
+
+SENTIMENT_BY_RULE_TREND_SQL = f"""
+WITH {SCORED_MESSAGES_CTE}, {RULE_PAIRS_CTE},
+timed AS (SELECT *, {EVENT_TIME_EXPR} AS event_time FROM pairs)
+SELECT rule_id,
+       CAST(time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS TIMESTAMP) AS bucket_start,
+       CAST(COUNT(*) AS BIGINT) AS count, AVG(polarity) AS avg_polarity, AVG(subjectivity) AS avg_subjectivity,
+       CAST(COUNT_IF(sentiment = 'Positive') AS BIGINT) AS positive,
+       CAST(COUNT_IF(sentiment = 'Neutral') AS BIGINT) AS neutral,
+       CAST(COUNT_IF(sentiment = 'Negative') AS BIGINT) AS negative
+FROM timed WHERE event_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the same rows."""
     return {
@@ -328,4 +412,12 @@ def oracle_queries() -> dict[str, str]:
         "minimal_envelope": MINIMAL_ENVELOPE_SQL,
         "format_created_at": FORMAT_CREATED_AT_SQL,
         "ingest_timestamp": INGEST_TIMESTAMP_SQL,
+        "parse_minimal_post": PARSE_MINIMAL_POST_SQL,
+        "score_minimal_posts": SCORE_MINIMAL_POSTS_SQL,
+        "socket_stream_job": SCORE_MINIMAL_POSTS_SQL,
+        "line_source": LINE_SOURCE_SQL,
+        "kafka_source": KAFKA_SOURCE_SQL,
+        "late_posts": LATE_POSTS_SQL,
+        "keyword_rule_sentiment": KEYWORD_RULE_SENTIMENT_SQL,
+        "sentiment_by_rule_trend": SENTIMENT_BY_RULE_TREND_SQL,
     }

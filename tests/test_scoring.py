@@ -163,3 +163,33 @@ def test_null_and_junk_rows_are_neutral(spark):
     rows = score_text(df, lex).collect()
     assert [(r["polarity"], r["subjectivity"], r["sentiment"]) for r in rows] == [(0.0, 0.0, "Neutral")] * 3
     assert rows[0]["cleaned_text"] is None and rows[1]["cleaned_text"] == ""
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_line_posts_score_like_python(spark, request, which):
+    import json
+
+    from postpulse.plans import lines as PL
+
+    folder = request.getfixturevalue(which)
+    lex_map = {w.lower(): (p, s, i) for w, p, s, i in (tuple(r) for r in read_table(spark, folder, "lexicon").collect())}
+    got = PL.score_minimal_posts(spark, folder).collect()
+    raw = [r["value"] for r in read_table(spark, folder, "post_lines").collect()]
+    assert len(got) == len(raw)
+    want = []
+    for line in raw:
+        try:
+            obj = json.loads(line)
+        except ValueError:
+            obj = None
+        text = obj.get("text") if isinstance(obj, dict) and isinstance(obj.get("text"), str) else None
+        p, s = brute.score(text, lex_map)
+        want.append((text, p, s, brute.label(p)))
+    from collections import Counter
+
+    # A line starting with a byte-order mark may decode or give nulls.
+    with_bom = sum(1 for line in raw if line.startswith("\ufeff"))
+    got_bag = Counter((r["text"], r["polarity"], r["subjectivity"], r["sentiment"]) for r in got)
+    want_bag = Counter(want)
+    assert sum((got_bag - want_bag).values()) <= with_bom
+    assert sum((want_bag - got_bag).values()) <= with_bom
