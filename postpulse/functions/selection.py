@@ -147,4 +147,5 @@ def language_match(lang: Column | str, language: str | None = DEFAULT_LANGUAGE)
     if not language:
         return F.lit(True)
     c = F.col(lang) if isinstance(lang, str) else lang
-    return F.coalesce(c == F.lit(language), F.lit(False))
+    # Null-safe equality is never null and, unlike coalesce(...), reaches the scan.
+    return c.eqNullSafe(F.lit(language))
