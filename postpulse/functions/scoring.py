@@ -50,7 +50,7 @@ POSITIVE_ABOVE = 0.1
 NEGATIVE_BELOW = -0.1
 
 #: Largest lexicon that is inlined into the plan; larger ones are joined.
-MAX_INLINE_ENTRIES = 50_000
+MAX_INLINE_ENTRIES = 10_000
 
 _WEIGHT_TYPE = "struct<polarity:int,subjectivity:int,intensity:int>"
 

@@ -31,7 +31,7 @@ DEFAULT_LANGUAGE = "en"
 TOKEN_PATTERN = rf"#?[{WORD_CLASS}]+"
 
 #: Largest rule set that is inlined into the plan.
-MAX_INLINE_RULES = 10_000
+MAX_INLINE_RULES = 2_000
 
 
 class TooManyRules(ValueError):
