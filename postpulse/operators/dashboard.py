@@ -32,6 +32,25 @@ FEED_LIMIT = 20
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
+#: Largest N served by an in-memory top-N (each task keeps N rows); larger
+#: requests number the whole store by range instead.
+TOP_N_IN_MEMORY = 100_000
+
+#: Rows per range when numbering the whole store.
+ROWS_PER_RANGE = 2_000_000
+
+
+def _range_count(store: DataFrame) -> int:
+    """Ranges for numbering ``store``: enough that each holds about ``ROWS_PER_RANGE`` rows.
+
+    Counting reads no column values (only the file-name join of the commit log
+    and row counts), so it is cheap next to the sort it sizes.
+    """
+    spark = store.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = store.count()
+    return max(1, base, -(-rows // ROWS_PER_RANGE))
+
 
 def newest_first(store: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """Every store row with ``position`` (from 1) in newest-first order.
@@ -49,7 +68,7 @@ def newest_first(store: DataFrame, num_ranges: int | None = None) -> DataFrame:
     # before the shuffle, from the scan, so a retried task reproduces it.
     order = (*newest_first_order(), F.col("_seq").asc())
     keyed = store.withColumn("_seq", F.monotonically_increasing_id())
-    ranged = keyed.repartitionByRange(num_ranges, *order) if num_ranges else keyed.repartitionByRange(*order)
+    ranged = keyed.repartitionByRange(num_ranges or _range_count(store), *order)
     numbered = ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())
     numbered = numbered.checkpoint(eager=True)
     local_mask = (1 << _LOCAL_BITS) - 1
@@ -82,6 +101,8 @@ def latest_posts(store: DataFrame, n: int = LATEST_DEFAULT) -> DataFrame:
     Planned as a top-N (no full sort); the numbering then runs over at most
     ``n`` rows.
     """
+    if n > TOP_N_IN_MEMORY:
+        return newest_first(store).where(F.col("position") <= F.lit(n))
     top = store.orderBy(*newest_first_order()).limit(n)
     w = Window.orderBy(*newest_first_order())
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), *store.columns)
@@ -91,6 +112,8 @@ def snapshot(store: DataFrame, limit: int | None = SUMMARY_LIMIT) -> DataFrame:
     """The newest ``limit`` rows of the store, or the whole store when ``limit`` is None."""
     if limit is None:
         return store
+    if limit > TOP_N_IN_MEMORY:
+        return newest_first(store).where(F.col("position") <= F.lit(limit)).drop("position")
     return store.orderBy(*newest_first_order()).limit(limit)
 
 

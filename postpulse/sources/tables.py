@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,7 +24,11 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     scoring runs on every core.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        return df  # sessions without RDD access leave the scan as it is
+    if current < target:
         return df.repartition(target)
     return df

@@ -143,3 +143,13 @@ def test_newest_first_spreads_a_large_group_of_copies(spark):
     assert [r[0] for r in got] == list(range(1, 4001))
     per_range = numbered.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in per_range) < 3000
+
+
+def test_large_top_n_uses_the_range_numbering(spark, sf001, monkeypatch):
+    store = I.store(spark, sf001)
+    small = [r["id"] for r in D.latest_posts(store, 300).orderBy("position").collect()]
+    summary_small = D.summary(D.snapshot(store, 300)).first()
+    monkeypatch.setattr(D, "TOP_N_IN_MEMORY", 100)
+    big = [r["id"] for r in D.latest_posts(store, 300).orderBy("position").collect()]
+    assert small == big
+    assert D.summary(D.snapshot(store, 300)).first() == summary_small
