@@ -115,17 +115,18 @@ def stream_trigger(spark: SparkSession, folder: str) -> DataFrame:
     return read_store(spark, f"{path}/store")
 
 
-def _metrics_of(spark: SparkSession, scored: DataFrame, name: str, echo: bool) -> DataFrame:
+def _metrics_of(spark: SparkSession, scored: DataFrame, name: str, echo: bool, small_state: bool = True) -> DataFrame:
     path = scratch_path(spark, name)
-    q = S.recorded_sink(
-        J.running_metrics(scored),
-        f"{path}/metrics",
-        f"{path}/checkpoint",
-        output_mode="complete",
-        echo=echo,
-        keep_history=False,
-        available_now=True,
-    )
+    with J.state_partitions(spark, J.SMALL_STATE_PARTITIONS if small_state else None):
+        q = S.recorded_sink(
+            J.running_metrics(scored),
+            f"{path}/metrics",
+            f"{path}/checkpoint",
+            output_mode="complete",
+            echo=echo,
+            keep_history=False,
+            available_now=True,
+        )
     _finish(spark, [q])
     return read_recorded(spark, f"{path}/metrics", METRICS_SCHEMA)
 
@@ -143,7 +144,7 @@ def metrics_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stream_running_metrics_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-label metrics counting each post id once (ids remembered forever)."""
     scored = J.drop_resent(_scored_stream(spark, folder, keep=("broker_time", "partition", "offset")), delay=None)
-    return _metrics_of(spark, scored, "running-metrics-dedup", echo=False)
+    return _metrics_of(spark, scored, "running-metrics-dedup", echo=False, small_state=False)
 
 
 def stream_dedup_scoring(spark: SparkSession, folder: str, delay: str = "10 minutes") -> DataFrame:
@@ -169,10 +170,11 @@ def _trend(spark: SparkSession, folder: str, name: str, watermark: str | None) -
     path = scratch_path(spark, name)
     trend = J.trend_stream(_scored_stream(spark, folder), watermark=watermark)
     mode = "append" if watermark else "complete"
-    q = S.recorded_sink(
-        trend, f"{path}/trend", f"{path}/checkpoint", output_mode=mode, echo=False,
-        keep_history=bool(watermark), available_now=True,
-    )
+    with J.state_partitions(spark, J.SMALL_STATE_PARTITIONS):
+        q = S.recorded_sink(
+            trend, f"{path}/trend", f"{path}/checkpoint", output_mode=mode, echo=False,
+            keep_history=bool(watermark), available_now=True,
+        )
     _finish(spark, [q])
     return read_recorded(spark, f"{path}/trend", TREND_SCHEMA)
 

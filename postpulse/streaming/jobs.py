@@ -20,6 +20,7 @@ Scoring is a narrow projection, so the only state is the running aggregate
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,30 @@ def trend_stream(scored: DataFrame, bucket: str = "1 hour", watermark: str | Non
     ).select(F.col("bucket.start").alias("bucket_start"), "count", "avg_polarity", "avg_subjectivity")
 
 
+#: State partitions for queries whose state is tiny (three labels, hourly buckets).
+SMALL_STATE_PARTITIONS = 4
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries inside this block with ``n`` shuffle (state) partitions.
+
+    A stateful query fixes its number of state partitions in its checkpoint on
+    its first run; a query with a handful of keys needs only a few. The session
+    setting is restored on exit (a started query keeps its own copy).
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @dataclass
 class SentimentJob:
     """Where the main job writes and how often.
@@ -118,6 +143,7 @@ class SentimentJob:
     dedup_delay: str | None = None
     dedup: bool = False
     score_once: bool = True
+    metrics_partitions: int | None = SMALL_STATE_PARTITIONS
 
 
 def start_sentiment_job(messages: DataFrame, lexicon: Lexicon, job: SentimentJob) -> list[StreamingQuery]:
@@ -151,20 +177,21 @@ def start_sentiment_job(messages: DataFrame, lexicon: Lexicon, job: SentimentJob
             queries.append(S.console_sink(view, f"{ck}/monitor", available_now=job.available_now))
     if job.with_metrics:
         table = running_metrics(scored)
-        if job.metrics:
-            queries.append(
-                S.recorded_sink(
-                    table,
-                    job.metrics,
-                    f"{ck}/metrics",
-                    output_mode="complete",
-                    echo=job.echo,
-                    keep_history=False,
-                    available_now=job.available_now,
+        with state_partitions(messages.sparkSession, job.metrics_partitions):
+            if job.metrics:
+                queries.append(
+                    S.recorded_sink(
+                        table,
+                        job.metrics,
+                        f"{ck}/metrics",
+                        output_mode="complete",
+                        echo=job.echo,
+                        keep_history=False,
+                        available_now=job.available_now,
+                    )
                 )
-            )
-        elif job.echo:
-            queries.append(S.console_sink(table, f"{ck}/metrics", "complete", available_now=job.available_now))
+            elif job.echo:
+                queries.append(S.console_sink(table, f"{ck}/metrics", "complete", available_now=job.available_now))
     if job.quarantine:
         bad = malformed_messages(messages, keep=("topic", "partition", "offset"))
         queries.append(S.store_sink(bad, job.quarantine, f"{ck}/quarantine", None, job.available_now))
