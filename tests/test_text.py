@@ -29,8 +29,8 @@ CASES = [
     ("\U0001F600 :)", ""),
     ("", ""),
     (None, None),
-    ("a b　c", "a b　c"),
-    ("　edge ", "edge"),
+    ("a\xa0b\u3000c", "a\xa0b\u3000c"),
+    ("\u3000edge\xa0", "edge"),
     ("x y", "x y"),
 ]
 
@@ -44,7 +44,7 @@ def test_clean_text_cases(spark):
 
 def test_single_steps(spark):
     df = spark.createDataFrame(
-        [("mail a@b.com now @zoé salut",), ("RT: hi RT x SMART move",), ("a https://x.io/a, b www.y z",), (" \t x \n",)],
+        [("mail a@b.com now @zoé salut",), ("RT: hi RT\xa0x SMART move",), ("a https://x.io/a, b www.y z",), (" \t x \n",)],
         "t string",
     )
     rows = df.select(
