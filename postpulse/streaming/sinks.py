@@ -86,11 +86,18 @@ def recorded_sink(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if echo:
+        target = f"{path}/batch={batch_id}" if keep_history else path
+        if not echo:
+            batch.write.mode("overwrite").parquet(target)
+            return
+        # Shown and written from one evaluation of the micro-batch.
+        batch.persist()
+        try:
             print(f"Batch: {batch_id}")
             batch.show(num_rows, truncate=False)
-        target = f"{path}/batch={batch_id}" if keep_history else path
-        batch.write.mode("overwrite").parquet(target)
+            batch.write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return with_trigger(writer, trigger, available_now).start()
