@@ -20,12 +20,12 @@ order, so every partitioning and every engine gives the same doubles.
 
 Two ways to score, chosen by the lexicon's size (checked when it is loaded):
 
-* **Inline** (up to ``MAX_INLINE_ENTRIES`` words): one pass of Spark
-  higher-order functions over each row's token array. A ``transform`` looks
-  each token up in the lexicon, shipped with the plan as a constant hashed
-  lookup; an ``aggregate`` carries the previous tokens' modifier and negator
-  state. A narrow projection: nothing is shuffled, and it works unchanged on
-  streams.
+* **Inline** (up to ``MAX_INLINE_ENTRIES`` words): Spark higher-order
+  functions over each row's token array. A ``transform`` looks each token up
+  in the lexicon, shipped with the plan as a constant hashed lookup; a
+  ``filter`` keeps the positions of hits; an ``aggregate`` sums their weights,
+  reading the modifier and negators from the positions before each hit. A
+  narrow projection: nothing is shuffled, and it works unchanged on streams.
 * **Joined** (larger lexicons, batch only): tokens are exploded with their
   neighbours, joined to the lexicon table (adaptive execution broadcasts it
   when its measured size allows, and splits hot words otherwise), summed per
@@ -137,40 +137,38 @@ def _token_info_sql(cleaned: str, lexicon: Lexicon) -> str:
     return f"transform({tokens}, t -> named_struct('w', {lookup}, 'neg', {negated}))"
 
 
-def _fold(info: Column) -> Column:
-    """Fold the token infos into ``struct(polarity, subjectivity)`` by the rules above."""
-    init = F.struct(
-        F.lit(None).cast("int").alias("mod"),
-        F.lit(False).alias("neg1"),
-        F.lit(False).alias("neg2"),
-        F.lit(0).cast("long").alias("sp"),
-        F.lit(0).cast("long").alias("ss"),
-        F.lit(0).cast("long").alias("hits"),
-    )
+def _score_sql(cleaned: str, lexicon: Lexicon) -> str:
+    """SQL: ``struct(polarity, subjectivity)`` of the cleaned text in column ``cleaned``.
 
-    def step(acc: Column, x: Column) -> Column:
-        w = x["w"]
-        hit = w["polarity"].isNotNull()
-        m = F.coalesce(acc["mod"], F.lit(100))
-        negated = acc["neg1"] | (acc["mod"].isNotNull() & acc["neg2"])
-        p = F.least(F.greatest(w["polarity"] * m, F.lit(-10000)), F.lit(10000)).cast("long") * F.when(
-            negated, F.lit(-1)
-        ).otherwise(F.lit(2))
-        s = F.least(F.coalesce(w["subjectivity"], F.lit(0)) * m, F.lit(10000)).cast("long")
-        is_modifier = w["intensity"].isNotNull() & w["polarity"].isNull() & w["subjectivity"].isNull()
-        return F.struct(
-            F.when(is_modifier, w["intensity"]).otherwise(F.lit(None).cast("int")).alias("mod"),
-            x["neg"].alias("neg1"),
-            acc["neg1"].alias("neg2"),
-            (acc["sp"] + F.when(hit, p).otherwise(F.lit(0).cast("long"))).alias("sp"),
-            (acc["ss"] + F.when(hit, s).otherwise(F.lit(0).cast("long"))).alias("ss"),
-            (acc["hits"] + F.when(hit, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("hits"),
-        )
-
-    def finish(acc: Column) -> Column:
-        return _scores(acc["sp"], acc["ss"], acc["hits"])
-
-    return F.aggregate(info, init, step, finish)
+    The token infos are computed once (bound to ``info``); a filter keeps the
+    positions of hits, and an aggregate sums their weights in 64-bit integers,
+    reading the modifier and the negators from the one or two positions before
+    each hit. Only hits do arithmetic, so long texts with few sentiment words
+    stay cheap.
+    """
+    info = _token_info_sql(cleaned, lexicon)
+    prev = "IF(i >= 1, info[i - 1], NULL)"
+    prev2 = "IF(i >= 2, info[i - 2], NULL)"
+    is_modifier = (
+        f"coalesce({prev}.w.intensity IS NOT NULL AND {prev}.w.polarity IS NULL "
+        f"AND {prev}.w.subjectivity IS NULL, false)"
+    )
+    m = f"IF({is_modifier}, {prev}.w.intensity, 100)"
+    negated = f"(coalesce({prev}.neg, false) OR ({is_modifier} AND coalesce({prev2}.neg, false)))"
+    p = f"CAST(least(greatest(info[i].w.polarity * {m}, -10000), 10000) AS BIGINT) * IF({negated}, -1, 2)"
+    s = f"CAST(least(coalesce(info[i].w.subjectivity, 0) * {m}, 10000) AS BIGINT)"
+    hits = (
+        "filter(IF(size(info) = 0, CAST(array() AS ARRAY<INT>), sequence(0, size(info) - 1)), "
+        "i -> info[i].w.polarity IS NOT NULL)"
+    )
+    init = "named_struct('sp', CAST(0 AS BIGINT), 'ss', CAST(0 AS BIGINT), 'hits', CAST(0 AS BIGINT))"
+    step = f"(acc, i) -> named_struct('sp', acc.sp + {p}, 'ss', acc.ss + {s}, 'hits', acc.hits + 1)"
+    finish = (
+        "acc -> named_struct("
+        "'polarity', IF(acc.hits > 0, CAST(acc.sp AS DOUBLE) / (20000.0 * acc.hits), 0.0), "
+        "'subjectivity', IF(acc.hits > 0, CAST(acc.ss AS DOUBLE) / (10000.0 * acc.hits), 0.0))"
+    )
+    return f"transform(array({info}), info -> aggregate({hits}, {init}, {step}, {finish}))[0]"
 
 
 def _scores(sp: Column, ss: Column, hits: Column) -> Column:
@@ -192,7 +190,7 @@ def score_struct(cleaned: str, lexicon: Lexicon) -> Column:
     """
     if not lexicon.inline:
         raise LexiconTooLarge("this lexicon is scored by joining; use score_text")
-    return F.coalesce(_fold(F.expr(_token_info_sql(cleaned, lexicon))), _zero())
+    return F.coalesce(F.expr(_score_sql(cleaned, lexicon)), _zero())
 
 
 def _score_by_join(df: DataFrame, lexicon: Lexicon) -> DataFrame:

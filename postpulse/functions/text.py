@@ -30,6 +30,17 @@ SYMBOL_PATTERN = rf"[^{WORD_CLASS}{SPACE_CLASS}]"
 EDGE_SPACE_PATTERN = rf"^[{SPACE_CLASS}]+|[{SPACE_CLASS}]+\z"
 SPACE_RUN_PATTERN = rf"[{SPACE_CLASS}]+"
 
+#: The characters of the whitespace class, one by one: tab through carriage
+#: return, U+001C..U+001F, space, U+0085, no-break space, U+1680, U+2000..U+200A,
+#: the line and paragraph separators, U+202F, U+205F and the ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r"
+    "\x1c\x1d\x1e\x1f"
+    " \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,8 +78,12 @@ def strip_symbols(text: Column | str) -> Column:
 
 
 def trim_whitespace(text: Column | str) -> Column:
-    """Trim all Unicode whitespace from both ends; inner whitespace stays."""
-    return F.regexp_replace(_col(text), EDGE_SPACE_PATTERN, "")
+    """Trim all Unicode whitespace from both ends; inner whitespace stays.
+
+    Spark's ``trim`` with an explicit character set (the characters of the
+    whitespace class), which is several times faster than a regex.
+    """
+    return F.trim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(text: Column | str) -> Column:

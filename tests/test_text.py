@@ -77,3 +77,10 @@ def test_clean_laws(spark, sf001):
     pattern = rf"^[{T.WORD_CLASS}{T.SPACE_CLASS}]*$"
     assert cleaned.where(~F.col("c").rlike(pattern)).count() == 0
     assert cleaned.where(F.col("c").rlike(rf"^[{T.SPACE_CLASS}]|[{T.SPACE_CLASS}]\z")).count() == 0
+
+
+def test_whitespace_set_equals_the_class_over_all_code_points(spark):
+    code_points = spark.range(0, 0x110000).where((F.col("id") < 0xD800) | (F.col("id") > 0xDFFF))
+    char = F.expr("decode(unhex(lpad(hex(id), 8, '0')), 'utf-32')")
+    matched = code_points.select("id", char.alias("c")).where(F.col("c").rlike(f"^[{T.SPACE_CLASS}]$"))
+    assert sorted(r["id"] for r in matched.collect()) == sorted(ord(c) for c in T.WHITESPACE_CHARS)
