@@ -186,3 +186,29 @@ def test_watermarked_trend_drops_posts_that_arrive_too_late(spark, scratch):
     # The 10:00 bucket is emitted once the watermark passes it; the post for it
     # that arrives afterwards is dropped, and no bucket is emitted twice.
     assert sorted(rows) == [(dt.datetime(2026, 3, 4, 10, 0), 1), (dt.datetime(2026, 3, 4, 14, 0), 1)]
+
+
+def test_service_mode_runs_on_processing_time_triggers(spark, scratch):
+    import time
+
+    src = os.path.join(scratch, "log")
+    rows = _posts(0, 6)
+    _write(spark, src, rows)
+    job = J.SentimentJob(
+        store=f"{scratch}/store", checkpoints=f"{scratch}/ck", metrics=f"{scratch}/metrics",
+        monitor=f"{scratch}/monitor", trigger="1 second", echo=False,
+    )
+    queries = J.start_sentiment_job(message_log_stream(spark, src), LEX, job)
+    try:
+        deadline = time.time() + 90
+        total = 0
+        while time.time() < deadline and total < len(rows):
+            time.sleep(1)
+            if os.path.isdir(job.metrics):
+                total = sum(r["count"] for r in read_recorded(spark, job.metrics, METRICS_SCHEMA).collect())
+        assert all(q.isActive and q.exception() is None for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    assert total == len(rows)
+    assert _same_bag(read_store(spark, job.store), _batch(spark, rows))
