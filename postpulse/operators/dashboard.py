@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.schemas import DASHBOARD_COLUMNS, LABELS
 
 
 
@@ -277,26 +276,3 @@ def round_scores(store: DataFrame, feed_limit: int = FEED_LIMIT, summary_limit:
             to_fixed(F.col("_avg_s"), 3).alias("avg_subjectivity_text"),
         )
     )
-
-
-def dashboard_columns(store: DataFrame) -> DataFrame:
-    return store.select(*DASHBOARD_COLUMNS)
-
-
-__all__ = [
-    "LABELS",
-    "newest_first_order",
-    "dashboard_columns",
-    "dominant_sentiment",
-    "latest_posts",
-    "newest_first",
-    "recent_count",
-    "recent_feed",
-    "recent_means",
-    "round_scores",
-    "sentiment_distribution",
-    "sentiment_share",
-    "snapshot",
-    "summary",
-    "to_fixed",
-]

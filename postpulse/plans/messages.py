@@ -19,7 +19,6 @@ from postpulse.operators import metrics as M
 from postpulse.operators import posts as P
 from postpulse.operators.quarantine import malformed_messages as malformed_op
 from postpulse.plans import inputs as I
-from postpulse.schemas import STORE_COLUMNS
 from postpulse.sources.messages import DEFAULT_TOPIC
 from postpulse.sources.tables import ensure_parallelism
 
@@ -165,7 +164,3 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that do not decode into a post, with the reason."""
     log = ensure_parallelism(I.messages(spark, folder))
     return malformed_op(log)
-
-
-def store_columns() -> list[str]:
-    return list(STORE_COLUMNS)

@@ -17,7 +17,7 @@ from postpulse.operators import posts as P
 from postpulse.plans import inputs as I
 from postpulse.schemas import STORE, STORE_COLUMNS
 from postpulse.session import scratch_path
-from postpulse.sources.messages import DEFAULT_TOPIC, message_log_stream
+from postpulse.sources.messages import DEFAULT_TOPIC, kafka_values, message_log_stream
 from postpulse.sources.store import read_store
 from postpulse.streaming import jobs as J
 from postpulse.streaming import sinks as S
@@ -70,7 +70,7 @@ def kafka_source(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -
     """The subscribed topic's message values, as the stream delivers them."""
     path = scratch_path(spark, "kafka-source")
     q = S.store_sink(
-        message_stream(spark, folder, topic).select("value"), f"{path}/out", f"{path}/checkpoint", available_now=True
+        kafka_values(message_stream(spark, folder, topic)), f"{path}/out", f"{path}/checkpoint", available_now=True
     )
     _finish(spark, [q])
     return read_store(spark, f"{path}/out", T.StructType([T.StructField("value", T.BinaryType())]))
