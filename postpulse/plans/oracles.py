@@ -6,11 +6,12 @@ set-based restatement of the same rules: tokens are unnested with their
 positions and joined to the lexicon, instead of folded in one pass.
 
 DuckDB cannot decode invalid UTF-8, so message bytes are first repaired on
-their hex form: the hex is cut into units (one valid UTF-8 character or one
-stray byte) and every stray byte becomes ``?``. Spark writes U+FFFD instead;
-both are neither word characters nor whitespace, both break JSON structure and
-both are deleted by cleaning, so scores, labels and counts agree. Only jobs
-whose output depends on those alone have a statement here.
+their hex form: the hex is cut into units (one valid UTF-8 character, one
+maximal invalid subsequence, or one stray byte) and every invalid unit becomes
+U+FFFD, the Unicode recommended practice that Spark's repair follows too.
+DuckDB's JSON reader is strict, so a value that is not valid JSON is read
+again with single quotes turned into double quotes, as Spark accepts
+single-quoted strings.
 """
 
 from __future__ import annotations
@@ -27,39 +28,81 @@ UTF8_CHAR_HEX = (
     "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
 )
 
+#: A prefix of a valid UTF-8 sequence that stops early (one maximal invalid
+#: subsequence), longest first, as uppercase hex pairs.
+UTF8_TRUNCATED_HEX = (
+    "E0[AB][0-9A-F]"
+    "|(?:E[1-9A-CEF])[89AB][0-9A-F]"
+    "|ED[89][0-9A-F]"
+    "|F0(?:9[0-9A-F]|[AB][0-9A-F])(?:[89AB][0-9A-F])?"
+    "|F[1-3][89AB][0-9A-F](?:[89AB][0-9A-F])?"
+    "|F48[0-9A-F](?:[89AB][0-9A-F])?"
+)
+
+
+def repaired_text_sql(blob: str) -> str:
+    """SQL: the bytes ``blob`` as text, each maximal invalid subsequence replaced by U+FFFD.
+
+    Valid units come out as ``<hex>:;`` and invalid ones as ``:<hex>;``, so the
+    second pass can tell them apart.
+    """
+    units = (
+        f"regexp_replace(hex({blob}), '({UTF8_CHAR_HEX})|({UTF8_TRUNCATED_HEX}|[0-9A-F][0-9A-F])', "
+        r"'\1:\2;', 'g')"
+    )
+    marked = f"regexp_replace({units}, ':[0-9A-F]+;', 'EFBFBD', 'g')"
+    return f"decode(unhex(replace({marked}, ':;', '')))"
+
+
+def json_object_sql(text: str) -> str:
+    """SQL: ``text`` as a JSON object (single-quoted strings accepted), or NULL when it is not one."""
+    swapped = f"replace({text}, chr(39), chr(34))"
+    return (
+        f"CASE WHEN json_valid({text}) AND try(json_type({text})) = 'OBJECT' THEN {text}::JSON "
+        f"WHEN NOT json_valid({text}) AND json_valid({swapped}) AND try(json_type({swapped})) = 'OBJECT' "
+        f"THEN {swapped}::JSON END"
+    )
+
+
 #: Character classes of the cleaner (RE2 syntax, the same classes as in Spark).
 W = r"\p{L}\p{N}_"
 S = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
-#: Decoded posts-live messages (``post``), keyed by partition and offset.
-MESSAGE_POSTS_CTE = rf"""
-msg AS (
-  SELECT "partition", "offset", value
-  FROM post_messages WHERE topic = 'posts-live'
-),
-txt AS (
-  SELECT "partition", "offset",
-    try(decode(unhex(replace(regexp_replace(
-      regexp_replace(hex(value), '({UTF8_CHAR_HEX}|[0-9A-F][0-9A-F])', '\1 ', 'g'),
-      '\b[89A-F][0-9A-F] ', '3F ', 'g'), ' ', '')))) AS s
-  FROM msg
+def post_fields_sql(obj: str, keys: str) -> str:
+    """CTEs ``fields``, ``last_fields`` and ``post``: the six post fields of JSON column ``j`` of ``obj``.
+
+    ``keys`` are the key columns of ``obj``, quoted and comma-separated. When a
+    field name repeats, the last value is taken, as Spark's reader does.
+    """
+    on = " AND ".join(f"o.{k} = f.{k}" for k in keys.split(", "))
+    okeys = ", ".join(f"o.{k}" for k in keys.split(", "))
+
+    def text(name: str) -> str:
+        return f"max(CASE WHEN f.key = '{name}' THEN f.value ->> '$' END) AS {name}"
+
+    return f"""
+fields AS (
+  SELECT {okeys}, e.key, e.value, e.id FROM {obj} o, json_each(o.j) e
 ),
-obj AS (
-  SELECT "partition", "offset",
-    CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s::JSON END AS j
-  FROM txt
+last_fields AS (
+  SELECT {keys}, key, arg_max(value, id) AS value FROM fields GROUP BY {keys}, key
 ),
 post AS (
-  SELECT "partition", "offset",
-    json_extract_string(j, '$.id') AS id,
-    json_extract_string(j, '$.text') AS text,
-    json_extract_string(j, '$.created_at') AS created_at,
-    json_extract_string(j, '$.author_id') AS author_id,
-    json_extract_string(j, '$.lang') AS lang,
-    CASE WHEN json_type(j, '$.timestamp') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-         THEN CAST(json_extract(j, '$.timestamp') AS DOUBLE) END AS "timestamp"
-  FROM obj
-)
+  SELECT {okeys},
+    {text('id')}, {text('text')}, {text('created_at')}, {text('author_id')}, {text('lang')},
+    max(CASE WHEN f.key = 'timestamp' AND json_type(f.value) IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+             THEN CAST(f.value AS DOUBLE) END) AS "timestamp"
+  FROM {obj} o LEFT JOIN last_fields f ON {on}
+  GROUP BY {okeys}
+)"""
+
+
+#: Decoded posts-live messages (``post``), keyed by partition and offset.
+MESSAGE_POSTS_CTE = f"""
+obj AS (
+  SELECT "partition", "offset", {json_object_sql(repaired_text_sql("value"))} AS j
+  FROM post_messages WHERE topic = 'posts-live'
+),{post_fields_sql("obj", '"partition", "offset"')}
 """
 
 #: Cleaned, scored and labelled posts of a ``post`` relation keyed by partition and offset.
@@ -379,6 +422,97 @@ GROUP BY 1, 2
 """
 
 
+#: Decoded messages of every topic, keyed by topic, partition and offset.
+ALL_MESSAGE_POSTS_SQL = f"""
+WITH obj AS (
+  SELECT topic, "partition", "offset", {json_object_sql(repaired_text_sql("value"))} AS j FROM post_messages
+),{post_fields_sql("obj", 'topic, "partition", "offset"')}
+SELECT * FROM post
+"""
+
+DECODE_UTF8_SQL = f'SELECT topic, "partition", "offset", {repaired_text_sql("value")} AS value_text FROM post_messages'
+PARSE_POST_SQL = ALL_MESSAGE_POSTS_SQL
+FLATTEN_POST_SQL = f"WITH {MESSAGE_POSTS_CTE} SELECT id, text, created_at, author_id, lang, \"timestamp\" FROM post"
+
+#: The cleaning steps, one expression each over ``text``.
+CLEANING_STEPS_SQL = {
+    "strip_urls": f"regexp_replace(text, 'https?://[^{S}]+|www\\.[^{S}]+', '', 'g')",
+    "strip_mentions": f"regexp_replace(text, '@[{W}]+', '', 'g')",
+    "strip_hash_marks": "replace(text, '#', '')",
+    "strip_repost_marker": f"regexp_replace(text, 'RT[{S}]+', '', 'g')",
+    "strip_symbols": f"regexp_replace(text, '[^{W}{S}]', '', 'g')",
+    "trim_whitespace": f"regexp_replace(text, '^[{S}]+|[{S}]+$', '', 'g')",
+}
+
+
+def cleaning_step_sql(step: str) -> str:
+    return f'WITH {MESSAGE_POSTS_CTE} SELECT "partition", "offset", {CLEANING_STEPS_SQL[step]} AS result FROM post'
+
+
+CLEAN_TEXT_SQL = f'WITH {SCORED_MESSAGES_CTE} SELECT "partition", "offset", cleaned_text FROM labelled'
+
+STORE_COLUMNS_SQL = 'id, text, created_at, author_id, lang, "timestamp", cleaned_text, polarity, subjectivity, sentiment'
+SCORE_POSTS_SQL = f"WITH {SCORED_MESSAGES_CTE} SELECT {STORE_COLUMNS_SQL} FROM labelled"
+MONITOR_VIEW_SQL = f"WITH {SCORED_MESSAGES_CTE} SELECT text, polarity, subjectivity, sentiment FROM labelled"
+
+PARTITIONED_STORE_SINK_SQL = f"""
+WITH {SCORED_MESSAGES_CTE}
+SELECT {STORE_COLUMNS_SQL},
+       CAST(DATE '1970-01-01' + CAST(floor("timestamp" / 86400.0) AS INTEGER) AS DATE) AS ingest_date
+FROM labelled
+"""
+
+DEDUP_POSTS_SQL = f"""
+WITH {SCORED_MESSAGES_CTE},
+ranked AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.id ORDER BY m."timestamp", l."partition", l."offset") AS rn
+  FROM labelled l JOIN post_messages m
+    ON m.topic = 'posts-live' AND m."partition" = l."partition" AND m."offset" = l."offset"
+)
+SELECT {STORE_COLUMNS_SQL} FROM ranked WHERE id IS NULL OR rn = 1
+"""
+
+UNION_BATCHES_SQL = f"""
+WITH {SCORED_MESSAGES_CTE}
+SELECT id, text, created_at, author_id, lang, "timestamp", CAST(NULL AS VARCHAR) AS cleaned_text,
+       polarity, subjectivity, sentiment
+FROM ({STORE_SCAN_SQL}) st
+UNION ALL
+SELECT {STORE_COLUMNS_SQL} FROM labelled
+"""
+
+#: Committed store rows as posts keyed by a row number, for rescoring.
+STORE_POSTS_CTE = f"""
+post AS (
+  SELECT CAST(0 AS INTEGER) AS "partition", row_number() OVER () AS "offset",
+         id, text, sentiment AS stored_sentiment
+  FROM ({STORE_SCAN_SQL}) st
+)
+"""
+
+RESCORE_ARCHIVE_SQL = f"""
+WITH {STORE_POSTS_CTE}, {SCORING_CTE}
+SELECT id, stored_sentiment, polarity, subjectivity, sentiment,
+       sentiment IS DISTINCT FROM stored_sentiment AS changed
+FROM labelled
+"""
+
+RESCORE_LABEL_CHANGES_SQL = f"""
+WITH {STORE_POSTS_CTE}, {SCORING_CTE}
+SELECT stored_sentiment, sentiment, CAST(COUNT(*) AS BIGINT) AS posts FROM labelled GROUP BY 1, 2
+"""
+
+MALFORMED_MESSAGES_SQL = f"""
+SELECT "partition", "offset", value, reason FROM (
+  SELECT "partition", "offset", value,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN try(decode(value)) IS NULL THEN 'invalid_utf8'
+         WHEN {json_object_sql("decode(value)")} IS NULL THEN 'not_an_object' END AS reason
+  FROM post_messages WHERE topic = 'posts-live'
+) x WHERE reason IS NOT NULL
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the same rows."""
     return {
@@ -420,4 +554,22 @@ def oracle_queries() -> dict[str, str]:
         "late_posts": LATE_POSTS_SQL,
         "keyword_rule_sentiment": KEYWORD_RULE_SENTIMENT_SQL,
         "sentiment_by_rule_trend": SENTIMENT_BY_RULE_TREND_SQL,
+        "decode_utf8": DECODE_UTF8_SQL,
+        "parse_post": PARSE_POST_SQL,
+        "flatten_post": FLATTEN_POST_SQL,
+        "clean_text": CLEAN_TEXT_SQL,
+        **{step: cleaning_step_sql(step) for step in CLEANING_STEPS_SQL},
+        "score_posts": SCORE_POSTS_SQL,
+        "store_sink": SCORE_POSTS_SQL,
+        "stream_scoring": SCORE_POSTS_SQL,
+        "stream_trigger": SCORE_POSTS_SQL,
+        "sentiment_stream_job": SCORE_POSTS_SQL,
+        "monitor_view": MONITOR_VIEW_SQL,
+        "row_monitor_sink": MONITOR_VIEW_SQL,
+        "partitioned_store_sink": PARTITIONED_STORE_SINK_SQL,
+        "dedup_posts": DEDUP_POSTS_SQL,
+        "union_batches": UNION_BATCHES_SQL,
+        "rescore_archive": RESCORE_ARCHIVE_SQL,
+        "rescore_label_changes": RESCORE_LABEL_CHANGES_SQL,
+        "malformed_messages": MALFORMED_MESSAGES_SQL,
     }
