@@ -190,7 +190,12 @@ def score_struct(cleaned: str, lexicon: Lexicon) -> Column:
     """
     if not lexicon.inline:
         raise LexiconTooLarge("this lexicon is scored by joining; use score_text")
-    return F.coalesce(F.expr(_score_sql(cleaned, lexicon)), _zero())
+    # The null test also reads the column, so the optimizer keeps the cleaner in
+    # its own compiled projection instead of inlining it into the (interpreted)
+    # higher-order functions below.
+    return F.when(F.col(cleaned).isNull(), _zero()).otherwise(
+        F.coalesce(F.expr(_score_sql(cleaned, lexicon)), _zero())
+    )
 
 
 def _score_by_join(df: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -46,17 +46,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _guarded(c: Column, needles: tuple[str, ...], pattern: str) -> Column:
+    """``regexp_replace`` only on rows holding one of ``needles``, which every match contains.
+
+    A substring test is much cheaper than a regex scan, and most posts hold no
+    link, mention or repost marker; the result is the same either way.
+    """
+    hit = None
+    for n in needles:
+        test = c.contains(n)
+        hit = test if hit is None else (hit | test)
+    return F.when(hit, F.regexp_replace(c, pattern, "")).otherwise(c)
+
+
 def strip_urls(text: Column | str) -> Column:
     """Delete ``http://``, ``https://`` or ``www.`` and the rest of that non-space run.
 
     Case-sensitive and not anchored: ``awww.so cute`` becomes ``a cute``.
     """
-    return F.regexp_replace(_col(text), URL_PATTERN, "")
+    return _guarded(_col(text), ("http", "www."), URL_PATTERN)
 
 
 def strip_mentions(text: Column | str) -> Column:
     """Delete each ``@`` followed by word characters, with that whole run."""
-    return F.regexp_replace(_col(text), MENTION_PATTERN, "")
+    return _guarded(_col(text), ("@",), MENTION_PATTERN)
 
 
 def strip_hash_marks(text: Column | str) -> Column:
@@ -69,7 +82,7 @@ def strip_repost_marker(text: Column | str) -> Column:
 
     Not anchored, so ``SMART move`` becomes ``SMAmove``; ``RT:`` stays.
     """
-    return F.regexp_replace(_col(text), REPOST_MARKER_PATTERN, "")
+    return _guarded(_col(text), ("RT",), REPOST_MARKER_PATTERN)
 
 
 def strip_symbols(text: Column | str) -> Column:
