@@ -95,11 +95,17 @@ def first_per_post(scored: DataFrame, order=("broker_time", "partition", "offset
     )
 
 
-def distinct_posts_approx(scored: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per label: exact message count and approximate distinct non-null post ids (HyperLogLog++)."""
+def distinct_posts_approx(scored: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per label: exact message count and approximate distinct non-null post ids.
+
+    A DataSketches HLL sketch per label (``2**lg_config_k`` buckets; at 14 the
+    relative standard error is about 0.8%), merged across tasks, so the ids
+    themselves are never shuffled; the sketches can also be kept and unioned
+    across days.
+    """
     return scored.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("id", relative_sd).alias("distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("distinct_ids"),
     )
 
 
