@@ -116,6 +116,30 @@ def snapshot(store: DataFrame, limit: int | None = SUMMARY_LIMIT) -> DataFrame:
     return store.orderBy(*newest_first_order()).limit(limit)
 
 
+def snapshot_by_date(store: DataFrame, limit: int = SUMMARY_LIMIT, date_column: str = "ingest_date") -> DataFrame:
+    """The newest ``limit`` rows of a store partitioned by ingest date, reading only recent dates.
+
+    Ingest dates rise with ingest time, so the newest rows lie in the newest
+    dates. Row counts per date (one small row per date, answered from file
+    metadata) pick the fewest newest dates that hold ``limit`` rows; the top-N
+    then reads only those partitions. Rows without a date sort last and are read
+    only when the dated rows are too few.
+    """
+    counts = store.groupBy(date_column).agg(F.count(F.lit(1)).alias("n")).collect()
+    dated = sorted(((r[date_column], r["n"]) for r in counts if r[date_column] is not None), reverse=True)
+    total, cutoff = 0, None
+    for day, n in dated:
+        total += n
+        cutoff = day
+        if total >= limit:
+            break
+    if total >= limit and cutoff is not None:
+        recent = store.where(F.col(date_column) >= F.lit(cutoff))
+    else:
+        recent = store
+    return snapshot(recent, limit)
+
+
 def _label_count(label: str) -> Column:
     return F.count_if(F.col("sentiment") == F.lit(label)).cast("bigint")
 

@@ -513,6 +513,31 @@ SELECT "partition", "offset", value, reason FROM (
 """
 
 
+SUMMARY_PARTITIONED_STORE_SQL = f"""
+WITH {SCORED_MESSAGES_CTE},
+snap AS (
+  SELECT * FROM labelled ORDER BY "timestamp" DESC NULLS LAST, id DESC NULLS LAST LIMIT 1000
+),
+agg AS (
+  SELECT CAST(COUNT(*) AS BIGINT) AS total_tweets, AVG(polarity) AS ap, AVG(subjectivity) AS asj,
+         CAST(COUNT_IF(sentiment = 'Positive') AS BIGINT) AS pos,
+         CAST(COUNT_IF(sentiment = 'Neutral') AS BIGINT) AS neu,
+         CAST(COUNT_IF(sentiment = 'Negative') AS BIGINT) AS neg
+  FROM snap
+),
+dom AS (
+  SELECT sentiment FROM snap WHERE sentiment IS NOT NULL
+  GROUP BY sentiment ORDER BY COUNT(*) DESC, sentiment ASC LIMIT 1
+)
+SELECT total_tweets,
+       CASE WHEN total_tweets = 0 THEN 0.0 ELSE ap END AS avg_polarity,
+       CASE WHEN total_tweets = 0 THEN 0.0 ELSE asj END AS avg_subjectivity,
+       struct_pack(Positive := pos, Neutral := neu, Negative := neg) AS sentiment_distribution,
+       COALESCE((SELECT sentiment FROM dom), 'N/A') AS dominant_sentiment
+FROM agg
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the same rows."""
     return {
@@ -572,4 +597,5 @@ def oracle_queries() -> dict[str, str]:
         "rescore_archive": RESCORE_ARCHIVE_SQL,
         "rescore_label_changes": RESCORE_LABEL_CHANGES_SQL,
         "malformed_messages": MALFORMED_MESSAGES_SQL,
+        "summary_partitioned_store": SUMMARY_PARTITIONED_STORE_SQL,
     }

@@ -239,3 +239,14 @@ def partitioned_store_sink(spark: SparkSession, folder: str) -> DataFrame:
     schema = _store_schema_with([T.StructField("ingest_date", T.DateType())])
     return read_store(spark, f"{path}/store", schema)
 
+
+def summary_partitioned_store(spark: SparkSession, folder: str, limit: int = 1_000) -> DataFrame:
+    """The dashboard summary over the date-partitioned store, reading only the newest dates.
+
+    The store is written by :func:`partitioned_store_sink`; the snapshot's
+    ``limit`` newest rows come from the fewest newest date partitions that hold
+    them.
+    """
+    from postpulse.operators import dashboard as D
+
+    return D.summary(D.snapshot_by_date(partitioned_store_sink(spark, folder), limit))

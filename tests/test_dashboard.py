@@ -153,3 +153,19 @@ def test_large_top_n_uses_the_range_numbering(spark, sf001, monkeypatch):
     big = [r["id"] for r in D.latest_posts(store, 300).orderBy("position").collect()]
     assert small == big
     assert D.summary(D.snapshot(store, 300)).first() == summary_small
+
+
+def test_recent_dates_give_the_same_snapshot(spark, sf001):
+    from postpulse.plans import streams as PS
+
+    store = PS.partitioned_store_sink(spark, sf001)
+    for limit in (20, 1000, 10**6):
+        full = D.summary(D.snapshot(store, limit)).first()
+        pruned = D.summary(D.snapshot_by_date(store, limit)).first()
+        assert full["total_tweets"] == pruned["total_tweets"]
+        assert full["sentiment_distribution"] == pruned["sentiment_distribution"]
+        assert full["dominant_sentiment"] == pruned["dominant_sentiment"]
+        assert full["avg_polarity"] == pytest.approx(pruned["avg_polarity"], abs=1e-12)
+        assert full["avg_subjectivity"] == pytest.approx(pruned["avg_subjectivity"], abs=1e-12)
+    plan = D.snapshot_by_date(store, 20)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
