@@ -29,6 +29,7 @@ def local_session(app_name: str = "postpulse", cores: int | str = "*", shuffle_p
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("POSTPULSE_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
