@@ -73,6 +73,21 @@ def sentiment_trend(scored: DataFrame, bucket: str = "1 hour") -> DataFrame:
     )
 
 
+def sentiment_trend_by_label(scored: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Per ``bucket`` of authoring time: count, label counts (zero-filled) and mean scores."""
+    timed = scored if "event_time" in scored.columns else with_event_time(scored)
+    return (
+        timed.where(F.col("event_time").isNotNull())
+        .groupBy(F.window("event_time", bucket).start.alias("bucket_start"))
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            *_label_counts(),
+            F.avg("polarity").alias("avg_polarity"),
+            F.avg("subjectivity").alias("avg_subjectivity"),
+        )
+    )
+
+
 def first_per_post(scored: DataFrame, order=("broker_time", "partition", "offset"), columns=STORE_COLUMNS) -> DataFrame:
     """Keep the first message of every non-null post id; rows with a null id all stay.
 

@@ -138,6 +138,11 @@ def sentiment_trend(spark: SparkSession, folder: str, bucket: str = "1 hour") ->
     return M.sentiment_trend(I.scored(spark, folder, keep_cleaned=False), bucket)
 
 
+def sentiment_trend_by_label(spark: SparkSession, folder: str, bucket: str = "1 hour") -> DataFrame:
+    """Per hour of authoring time: posts, label counts and mean scores."""
+    return M.sentiment_trend_by_label(I.scored(spark, folder, keep_cleaned=False), bucket)
+
+
 def late_posts(spark: SparkSession, folder: str, max_lag_seconds: float = 86_400.0) -> DataFrame:
     """Messages sent more than a day after their authoring time, with the lag."""
     posts = I.decoded(spark, folder, keep=("partition", "offset"))

@@ -241,6 +241,19 @@ FROM timed WHERE event_time IS NOT NULL
 GROUP BY 1
 """
 
+SENTIMENT_TREND_BY_LABEL_SQL = f"""
+WITH {SCORED_MESSAGES_CTE},
+timed AS (SELECT *, {EVENT_TIME_EXPR} AS event_time FROM labelled)
+SELECT CAST(time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS TIMESTAMP) AS bucket_start,
+       CAST(COUNT(*) AS BIGINT) AS count,
+       CAST(COUNT_IF(sentiment = 'Positive') AS BIGINT) AS positive,
+       CAST(COUNT_IF(sentiment = 'Neutral') AS BIGINT) AS neutral,
+       CAST(COUNT_IF(sentiment = 'Negative') AS BIGINT) AS negative,
+       AVG(polarity) AS avg_polarity, AVG(subjectivity) AS avg_subjectivity
+FROM timed WHERE event_time IS NOT NULL
+GROUP BY 1
+"""
+
 #: Committed store rows: archive rows whose file the commit log lists.
 STORE_SCAN_SQL = """
 SELECT id, text, created_at, author_id, lang, "timestamp", polarity, subjectivity, sentiment
@@ -552,6 +565,7 @@ def oracle_queries() -> dict[str, str]:
         "classify_sentiment": CLASSIFY_SENTIMENT_SQL,
         "sentiment_trend": SENTIMENT_TREND_SQL,
         "stream_sentiment_trend": SENTIMENT_TREND_SQL,
+        "sentiment_trend_by_label": SENTIMENT_TREND_BY_LABEL_SQL,
         "store_scan": STORE_SCAN_SQL,
         "newest_first": NEWEST_FIRST_SQL,
         "latest_posts": LATEST_POSTS_SQL,
