@@ -20,6 +20,7 @@ from postpulse.operators import posts as P
 from postpulse.operators.quarantine import malformed_messages as malformed_op
 from postpulse.plans import inputs as I
 from postpulse.sources.messages import DEFAULT_TOPIC
+from postpulse.session import scratch_path
 from postpulse.sources.tables import ensure_parallelism
 
 
@@ -166,6 +167,14 @@ def polarity_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that do not decode into a post, with the reason."""
+    """Messages that do not decode into a post, with the reason, kept as their own table.
+
+    The quarantined messages are appended to a Parquet table under the
+    session's checkpoint folder and read back from it; scoring of all messages
+    is unaffected (undecodable ones score as Neutral null posts).
+    """
     log = ensure_parallelism(I.messages(spark, folder))
-    return malformed_op(log)
+    path = scratch_path(spark, "quarantine")
+    bad = malformed_op(log)
+    bad.write.mode("append").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
