@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,6 +60,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique path under the checkpoint root for one job's files."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unique path under the checkpoint root for one job's files.
+
+    Its files go when the session's JVM ends: results read them lazily, so they
+    must outlive the call that wrote them.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(hadoop)
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back.
+
+    Cuts lineage, and every later reader sees the same rows even if an executor
+    that computed them is lost.
+    """
+    path = f"{scratch_path(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
