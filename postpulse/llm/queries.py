@@ -11,6 +11,7 @@ from postpulse.llm.line_dedup import drop_common_lines
 from postpulse.llm.near_duplicates import near_duplicates
 from postpulse.llm.packing import pack, tokenize
 from postpulse.llm.phrase_index import contamination
+from postpulse.llm.pitman_yor import score_texts
 from postpulse.llm.quality import learn_quality, score_quality
 from postpulse.llm.toxicity import learn_severity, score_severity
 from postpulse.llm.url_rules import judge_pages
@@ -113,3 +114,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     scores = score_severity(documents, learn_severity(documents, read_table(spark, folder, "labels")))
     return scores.select("doc_id", "severity", "grade", F.col("toxic").alias("probability"), (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the others; a tenth is held out."""
+    held_out = _share("doc_id", 10) == 0
+    scores = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
