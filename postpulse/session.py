@@ -81,5 +81,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     that computed them is lost.
     """
     path = f"{scratch_path(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
