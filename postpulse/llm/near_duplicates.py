@@ -13,8 +13,10 @@
 A band's bucket may hold a large share of all classes. Each bucket therefore
 first links its members to one of them, the hub (another one in each band), so
 that pairs grow with the members and not with their square. Members in one
-component need no further comparison; what is left of a bucket, members outside
-its largest component, is compared with its other components.
+component need no further comparison. While many members are outside their
+bucket's largest component, they are held against further hubs from it; once
+few are left, or a round of hubs finds nothing more, the rest of each bucket is
+compared member by member, so that no link between components is missed.
 """
 
 from __future__ import annotations
@@ -160,16 +162,25 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     tried = shared.where(F.col("class") != F.col("hub")).select(*ordered("class", "hub")).distinct()
     links = stored(_confirmed(tried, classes, members, source, percent), "links")
     component = stored(connected_components(links), "components")
-
-    placed = shared.join(component, F.col("class") == F.col("node"), "left").select("band", "class", "hub", F.coalesce("component", "class").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where(F.col("parts") > 1)
-    open_members = placed.join(largest, "band")
-    outside = open_members.where(F.col("component") != F.col("largest")).select("band", F.col("class").alias("other"), F.col("component").alias("other_component"))
-    rest = open_members.join(outside, "band").where((F.col("component") != F.col("other_component")) & (F.col("class") != F.col("hub")) & (F.col("other") != F.col("hub")))
-    rest = rest.select(*ordered("class", "other")).distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(rest, classes, members, source, percent))
-    component = connected_components(links)
+    turn, rows, linked = 0, shared.count(), not links.isEmpty()
+    while True:
+        placed = shared.join(component, F.col("class") == F.col("node"), "left").select("band", "class", F.coalesce("component", "class").alias("component"))
+        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.min_by("class", F.xxhash64("class", "band", F.lit(turn))).alias("hub"))
+        largest = parts.groupBy("band").agg(F.max_by(F.struct("component", "hub"), F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"), F.max("n").alias("most"), F.count("*").alias("parts"))
+        largest = stored(largest.where(F.col("parts") > 1).select("band", "largest.*", "size", "most").withColumnRenamed("component", "main"), "open")
+        work = largest.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0] or 0
+        outside = placed.join(largest, "band").where(F.col("component") != F.col("main"))
+        last = work <= rows or not linked
+        if last:
+            others = outside.select("band", F.col("class").alias("hub"), F.col("component").alias("main"))
+            outside = placed.join(others, "band").where(F.col("component") != F.col("main"))
+        found = _confirmed(outside.select(*ordered("class", "hub")).distinct(), classes, members, source, percent) if work else links.limit(0)
+        found, turn = stored(found, "links"), turn + 1
+        linked = not found.isEmpty()
+        if linked:
+            component = stored(connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "components")
+        if last:
+            break
 
     named = classes.join(component, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("component", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
