@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.schemas import MINIMAL_POST, POST
 
@@ -17,11 +18,11 @@ from postpulse.schemas import MINIMAL_POST, POST
 #: with an optional fraction of up to six digits, then ``Z`` or an offset.
 CREATED_AT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
-#: JSON options shared by every decoder: single-quoted strings are accepted.
-JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+#: JSON options shared by every decoder: single-quoted strings are accepted, NaN and infinities are not numbers.
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def _col(c: Column | str) -> Column:
@@ -38,6 +39,17 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _one_object(text: Column | str, schema: T.StructType) -> Column:
+    """The text's only JSON object, or null.
+
+    The JSON reader stops at the end of a value and ignores what follows. Read as
+    the first item of a list that ends with an empty object, the text must end
+    there too: anything after it breaks the list or changes its length.
+    """
+    items = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.size(items) == 2, F.get(items, F.lit(0)))
+
+
 def parse_post(text: Column | str) -> Column:
     """JSON text to the six-field post struct.
 
@@ -46,18 +58,18 @@ def parse_post(text: Column | str) -> Column:
     is the double of a JSON number, and null when it is anything else. Input
     that is not a JSON object gives nulls in every field.
     """
-    return F.from_json(_col(text), POST, JSON_OPTIONS)
+    return _one_object(text, POST)
 
 
 def parse_minimal_post(text: Column | str) -> Column:
     """JSON line to the two-field post struct (``text``, ``created_at``)."""
-    return F.from_json(_col(text), MINIMAL_POST, JSON_OPTIONS)
+    return _one_object(text, MINIMAL_POST)
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` holds one JSON object, false for junk, arrays and scalars."""
     c = _col(text)
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.json_object_keys(c).isNotNull())
+    return F.when(c.isNull(), F.lit(None)).otherwise(parse_minimal_post(c).isNotNull())
 
 
 def encode_post(*fields: Column | str) -> Column:
@@ -87,8 +99,10 @@ def format_created_at(ts: Column | str) -> Column:
     Always UTC with the offset ``+00:00`` and whole seconds, whatever the session
     time zone. Null stays null.
     """
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00"))
+    seconds = F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000))
+    day, clock = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")), F.pmod(seconds, F.lit(86_400))
+    parts = [F.lpad(F.floor(clock / n) % m, 2, "0") for n, m in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(day.cast("string"), F.lit(" "), F.concat_ws(":", *parts), F.lit("+00:00"))
 
 
 def ingest_timestamp(clock: Column | str | None = None) -> Column:

@@ -5,6 +5,7 @@ Every job reads its tables from one folder of Parquet files (``<folder>/<table>.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from postpulse.functions.scoring import Lexicon, load_lexicon
 from postpulse.functions.selection import Rule, load_rules
 from postpulse.operators.posts import decode_messages, score_posts
 from postpulse.sources.messages import DEFAULT_TOPIC, subscribe
-from postpulse.sources.store import committed_rows
+from postpulse.sources.store import committed_rows, empty_store
 from postpulse.sources.tables import ensure_parallelism, read_table
 
 MESSAGES = "post_messages"
@@ -61,8 +62,13 @@ def scored(
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
-    """The committed rows of the archived store."""
-    return committed_rows(read_table(spark, folder, ARCHIVE), read_table(spark, folder, COMMITS))
+    """The committed rows of the archived store; a missing store has none."""
+    try:
+        return committed_rows(read_table(spark, folder, ARCHIVE), read_table(spark, folder, COMMITS))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return empty_store(spark)
+        raise
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ queries wrote, read back from the shared checkpoint folder of the session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,21 +41,27 @@ TREND_SCHEMA = T.StructType(
 )
 
 
+#: Files of a stored log that one micro-batch replays at most.
+FILES_PER_BATCH = 1_000
+
+
 def message_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The stored message log replayed as a stream of one topic."""
-    spread = spark.sparkContext.defaultParallelism
-    return message_log_stream(spark, folder, topic, glob=f"{I.MESSAGES}.parquet", partitions=spread)
+    return message_log_stream(spark, folder, topic, max_files_per_trigger=FILES_PER_BATCH, glob=f"{I.MESSAGES}.parquet")
 
 
 def line_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stored line log replayed as a stream of lines (``value string``)."""
-    lines = spark.readStream.schema("value string").option("pathGlobFilter", f"{I.LINES}.parquet").parquet(folder)
-    return lines.repartition(spark.sparkContext.defaultParallelism)
+    lines = spark.readStream.schema("value string").option("maxFilesPerTrigger", str(FILES_PER_BATCH)).option("pathGlobFilter", f"{I.LINES}.parquet").parquet(folder)
+    return lines
 
 
 def read_recorded(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows kept by a recorded sink (all batches, or the latest table)."""
-    return read_store(spark, path, schema).select(*schema.fieldNames())
+    rows = read_store(spark, path, schema)
+    if "version" in rows.columns:  # a running table: its newest complete version
+        rows = rows.where(F.col("version") == F.lit(rows.agg(F.max("version")).first()[0]))
+    return rows.select(*schema.fieldNames())
 
 
 def _finish(spark: SparkSession, queries) -> None:
@@ -226,11 +232,17 @@ def line_stream_store(spark: SparkSession, folder: str) -> DataFrame:
     return read_store(spark, f"{path}/store")
 
 
+def _ingest_date(clock: Column) -> Column:
+    """The UTC date of an epoch clock in seconds; null for clocks outside the years 1 to 9999."""
+    day = F.floor(clock / F.lit(86_400.0))
+    return F.when(day.between(-719_162, 2_932_896), F.date_from_unix_date(day.try_cast("int")))
+
+
 def partitioned_store_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Scored messages appended to a store partitioned by UTC ingest date; read back."""
     path = scratch_path(spark, "partitioned-store")
     scored = _scored_stream(spark, folder).withColumn(
-        "ingest_date", F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86_400.0)).cast("int"))
+        "ingest_date", _ingest_date(F.col("timestamp"))
     )
     q = S.store_sink(
         scored, f"{path}/store", f"{path}/checkpoint", available_now=True, partition_by=("ingest_date",)

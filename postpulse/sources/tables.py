@@ -16,16 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields too few partitions for the cluster.
+    """Spread a scan that yields fewer than ``min_partitions`` partitions.
 
-    Large inputs already split into many file splits and pass through
-    unchanged; only a scan narrower than the default parallelism (for example a
-    single-row-group file) is round-robin repartitioned, so per-row work such as
-    scoring runs on every core.
+    Without a number the scan stays as it is: inputs of many file splits need no
+    shuffle, whatever the size of the cluster.
     """
-    spark = df.sparkSession
+    if min_partitions is None:
+        return df
     try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
+        target = min_partitions
         current = df.rdd.getNumPartitions()
     except (AttributeError, NotImplementedError, PySparkNotImplementedError):
         return df  # sessions without RDD access leave the scan as it is

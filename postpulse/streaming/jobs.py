@@ -20,9 +20,10 @@ Scoring is a narrow projection, so the only state is the running aggregate
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -232,7 +233,8 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; if one fails, stop the others and raise."""
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
+        with suppress(StreamingQueryException):  # raised below, once the others have been stopped
+            spark.streams.awaitAnyTermination()
         spark.streams.resetTerminated()
         still = []
         for q in pending:
@@ -262,7 +264,8 @@ def run_service(
 ) -> None:
     """Run the service until a query stops: ``mode`` ``kafka`` (default) or ``lines``.
 
-    The lines path reads newline-delimited files from ``lines_path`` when given
+    Every scored row that the monitor shows is also kept beside the store, in
+    ``<store>-monitor``. The lines path reads newline-delimited files from ``lines_path`` when given
     (the scalable form), or a TCP socket otherwise.
     """
     from postpulse.sources.messages import kafka_stream, line_stream, socket_stream
@@ -271,11 +274,11 @@ def run_service(
         queries = start_sentiment_job(
             kafka_stream(spark, bootstrap_servers, topic),
             lexicon,
-            SentimentJob(store=store, checkpoints=checkpoints),
+            SentimentJob(store=store, checkpoints=checkpoints, monitor=f"{store.rstrip('/')}-monitor"),
         )
     elif mode == "lines":
         lines = line_stream(spark, lines_path) if lines_path else socket_stream(spark, host, port)
-        queries = start_line_job(lines, lexicon, LineJob(checkpoints=checkpoints, store=store))
+        queries = start_line_job(lines, lexicon, LineJob(checkpoints=checkpoints, store=store, shown=f"{store.rstrip('/')}-monitor"))
     else:
         raise ValueError(f"unknown mode {mode!r}; use 'kafka' or 'lines'")
     await_all(spark, queries)

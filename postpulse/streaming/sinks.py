@@ -78,26 +78,20 @@ def recorded_sink(
     trigger: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Show each micro-batch like the console sink and keep it as Parquet.
+    """Keep every row of each micro-batch as Parquet and print its first ``num_rows``.
 
-    With ``keep_history`` every batch goes to its own folder (append semantics);
-    without it the folder holds only the latest batch (for complete-mode
-    tables, whose every batch is the whole table).
+    Each batch goes to a folder of its own. With ``keep_history`` all of them are
+    the result (append semantics); without it each is a whole new version of the
+    table (complete mode), in one file, so that readers find the newest version
+    complete or not at all.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch={batch_id}" if keep_history else path
-        if not echo:
-            batch.write.mode("overwrite").parquet(target)
-            return
-        # Shown and written from one evaluation of the micro-batch.
-        batch.persist()
-        try:
-            print(f"Batch: {batch_id}")
-            batch.show(num_rows, truncate=False)
-            batch.write.mode("overwrite").parquet(target)
-        finally:
-            batch.unpersist()
+        target = f"{path}/{'batch' if keep_history else 'version'}={batch_id}"
+        (batch if keep_history else batch.coalesce(1)).write.mode("overwrite").parquet(target)
+        if echo:
+            print(f"Batch: {batch_id}, all rows in {target}")
+            batch.sparkSession.read.schema(batch.schema).parquet(target).show(num_rows, truncate=False)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return with_trigger(writer, trigger, available_now).start()
