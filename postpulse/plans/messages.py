@@ -21,7 +21,6 @@ from postpulse.operators.quarantine import malformed_messages as malformed_op
 from postpulse.plans import inputs as I
 from postpulse.sources.messages import DEFAULT_TOPIC
 from postpulse.session import scratch_path
-from postpulse.operators.posts import score_posts
 from postpulse.schemas import POST_FIELDS, STORE_COLUMNS
 from postpulse.sources.tables import ensure_parallelism
 
@@ -155,7 +154,7 @@ def late_posts(spark: SparkSession, folder: str, max_lag_seconds: float = 86_400
 def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The store rows counting each post id once: its first message by broker order."""
     posts = M.first_per_post(I.decoded(spark, folder, keep=("broker_time", "partition", "offset")), columns=POST_FIELDS)
-    return score_posts(posts, I.lexicon(spark, folder)).select(*STORE_COLUMNS)
+    return P.score_posts(posts, I.lexicon(spark, folder)).select(*STORE_COLUMNS)
 
 
 def distinct_posts_approx(spark: SparkSession, folder: str) -> DataFrame:
