@@ -2,8 +2,9 @@
 
 1. Each text becomes the set of its 5-word shingles and ``HASHES`` minima. Texts
    with equal sets are one class; everything below works on classes.
-2. Bands of ``ROWS`` minima bring candidates together. Two sets at a similarity
-   of 0.85 share no band once in a million pairs.
+2. Bands of ``ROWS`` minima bring candidates together. Of a million pairs at a
+   similarity of 0.85 about three share no band; at 0.5 one in seven shares one,
+   so that a passage common to many documents hardly fills a bucket.
 3. Only the low ``BITS`` bits of each minimum are kept, packed into a signature.
    Equal signature digits, less those that agree by chance, estimate the
    similarity of a candidate pair; pairs well below the threshold go.
@@ -15,8 +16,10 @@ first links its members to one of them, the hub (another one in each band), so
 that pairs grow with the members and not with their square. Members in one
 component need no further comparison. While many members are outside their
 bucket's largest component, they are held against further hubs from it; once
-few are left, or a round of hubs finds nothing more, the rest of each bucket is
-compared member by member, so that no link between components is missed.
+few are left, or a round of hubs finds nothing more, they are the queries of a
+search: blocks of them are held against blocks of all the bucket's members by
+signature, so that no link between components is missed, and only pairs that
+look similar enough become rows.
 """
 
 from __future__ import annotations
@@ -33,13 +36,15 @@ from postpulse.llm.words import NOT_SPACE, hash_words, mix, shingles, text_block
 from postpulse.session import stored
 
 SHINGLE = 5
-ROWS, BANDS = 5, 24
+ROWS, BANDS = 8, 40
 HASHES = ROWS * BANDS
 BITS = 4
+#: Members of a bucket that are compared at a time.
+BLOCK = 512
 #: Standard deviations by which an estimate may fall below the threshold.
 MARGIN = 4.5
 
-_MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 SKETCH = "key {key}, n_shingles long, class binary, signature binary, bands array<long>"
 
 
@@ -49,11 +54,11 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
 
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
     """The least of each hash function over each set, as 32-bit numbers."""
-    values, firsts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    found = np.empty((len(sets), HASHES), np.uint32)
+    values, firsts = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32), np.cumsum([0, *map(len, sets[:-1])])
+    found, hashed = np.empty((HASHES, len(sets)), np.uint32), np.empty_like(values)
     for k, multiplier in enumerate(_MULTIPLIERS):
-        found[:, k] = np.minimum.reduceat(((values * multiplier) >> np.uint64(32)).astype(np.uint32), firsts)
-    return found
+        np.minimum.reduceat(np.multiply(values, multiplier, out=hashed), firsts, out=found[k])
+    return found.T
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -103,16 +108,62 @@ def estimate(a: Column, b: Column) -> Column:
     return (agreeing(a, b) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs of classes (a, b), those whose full sets reach the threshold."""
+def _lowest(percent: int) -> float:
+    """The least estimate that a pair at the threshold may have."""
     share = percent / 100
-    lowest = share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
+    return share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
+
+
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs of classes (a, b), those whose sizes and signatures allow a link."""
     signed = classes.select("class", "signature", "n_shingles")
     a, b = (signed.select(*[F.col(c).alias(f"{c}_{x}") for c in signed.columns]) for x in "ab")
     likely = pairs.join(a, F.col("a") == F.col("class_a")).join(b, F.col("b") == F.col("class_b"))
     likely = likely.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-    likely = stored(likely.where(estimate(F.col("signature_a"), F.col("signature_b")) >= lowest).select("a", "b"), "pairs")
-
+    return likely.where(estimate(F.col("signature_a"), F.col("signature_b")) >= _lowest(percent)).select("a", "b")
+
+
+def _searched(placed: DataFrame, largest: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's members in different components, one of them outside the largest, that may be linked."""
+    lowest, chance = _lowest(percent), 2.0**-BITS
+
+    def numbers(column: pa.Array, kind: type = np.uint64) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+    def read(entries: pa.StructArray) -> tuple[np.ndarray, ...]:
+        name, component, signature, bands, size = entries.flatten()
+        bits = np.unpackbits(numbers(signature, np.uint8), axis=1).reshape(len(entries), HASHES, BITS)
+        digits = np.packbits(bits, axis=2)[:, :, 0]
+        return numbers(name), numbers(component), digits, bands.flatten().to_numpy().reshape(len(entries), BANDS), size.to_numpy()
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, queries, block in zip(*(batch.column(c) for c in ("band", "queries", "block"))):
+                names, components, digits, bands, sizes = read(block.values)
+                found = []
+                for name, component, own, own_bands, size in zip(*read(queries.values)):
+                    near = (np.minimum(sizes, size) * 100 >= np.maximum(sizes, size) * percent) & (components != component).any(axis=1)
+                    near = np.flatnonzero(near)
+                    near = near[((digits[near] == own).mean(axis=1) - chance) / (1 - chance) >= lowest]
+                    # Of all bands that a pair shares, the first one reports it.
+                    near = near[own_bands[(bands[near] == own_bands).argmax(axis=1)] == band.as_py()]
+                    found += [(name.tobytes(), names[k].tobytes()) for k in near]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["x", "y"])
+
+    entry = F.struct("class", "component", "signature", "bands", "n_shingles")
+    rows = placed.join(largest, "band").join(classes.select("class", "signature", "bands", "n_shingles"), "class")
+    blocks, parts = F.ceil(F.col("size") / BLOCK), F.ceil((F.col("size") - F.col("most")) / BLOCK)
+    members = rows.groupBy("band", F.pmod(F.xxhash64("class"), blocks).alias("at")).agg(F.collect_list(entry).alias("block"))
+    outside = rows.where(F.col("component") != F.col("main")).groupBy("band", blocks.alias("blocks"), F.pmod(F.xxhash64("class"), parts).alias("part"))
+    queries = outside.agg(F.collect_list(entry).alias("queries")).select("band", "queries", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("at"))
+    pairs = members.join(queries, ["band", "at"]).select("band", "queries", "block").mapInArrow(search, "x binary, y binary")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _confirmed(likely: DataFrame, members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs of classes (a, b), those whose full sets reach the threshold."""
+    likely = stored(likely, "pairs")
     wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct().join(members, "class")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +211,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     tried = shared.where(F.col("class") != F.col("hub")).select(*ordered("class", "hub")).distinct()
-    links = stored(_confirmed(tried, classes, members, source, percent), "links")
+    links = stored(_confirmed(_likely(tried, classes, percent), members, source, percent), "links")
     component = stored(connected_components(links), "components")
     turn, rows, linked = 0, shared.count(), not links.isEmpty()
     while True:
@@ -169,13 +220,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         largest = parts.groupBy("band").agg(F.max_by(F.struct("component", "hub"), F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"), F.max("n").alias("most"), F.count("*").alias("parts"))
         largest = stored(largest.where(F.col("parts") > 1).select("band", "largest.*", "size", "most").withColumnRenamed("component", "main"), "open")
         work = largest.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0] or 0
-        outside = placed.join(largest, "band").where(F.col("component") != F.col("main"))
+        if not work:
+            break
         last = work <= rows or not linked
         if last:
-            others = outside.select("band", F.col("class").alias("hub"), F.col("component").alias("main"))
-            outside = placed.join(others, "band").where(F.col("component") != F.col("main"))
-        found = _confirmed(outside.select(*ordered("class", "hub")).distinct(), classes, members, source, percent) if work else links.limit(0)
-        found, turn = stored(found, "links"), turn + 1
+            likely = _searched(placed, largest, classes, percent)
+        else:
+            outside = placed.join(largest, "band").where(F.col("component") != F.col("main"))
+            likely = _likely(outside.select(*ordered("class", "hub")).distinct(), classes, percent)
+        found, turn = stored(_confirmed(likely, members, source, percent), "links"), turn + 1
         linked = not found.isEmpty()
         if linked:
             component = stored(connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)), "components")
