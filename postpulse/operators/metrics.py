@@ -7,7 +7,7 @@ map task before the shuffle; no group is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.codec import parse_created_at
@@ -55,6 +55,18 @@ def with_event_time(posts: DataFrame, created_at: str = "created_at") -> DataFra
     return posts.withColumn("event_time", parse_created_at(F.col(created_at)))
 
 
+def bucket_start(time: str, bucket: str) -> Column:
+    """Start of the ``bucket`` (such as ``1 hour``) that holds ``time``, aligned to 1970 in UTC; null without a time.
+
+    Unlike ``window`` it filters nothing. Rows without a time are best dropped
+    after the aggregation, by a count: a filter before it would reach the scan
+    and decode every message a second time.
+    """
+    micros = F.unix_micros(F.col(time))
+    length = F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {bucket})")
+    return F.timestamp_micros(micros - F.pmod(micros, length))
+
+
 def sentiment_trend(scored: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """Count and mean scores per ``bucket`` of authoring time, aligned to UTC.
 
@@ -63,13 +75,15 @@ def sentiment_trend(scored: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """
     timed = scored if "event_time" in scored.columns else with_event_time(scored)
     return (
-        timed.where(F.col("event_time").isNotNull())
-        .groupBy(F.window("event_time", bucket).start.alias("bucket_start"))
+        timed.groupBy(bucket_start("event_time", bucket).alias("bucket_start"))
         .agg(
             F.count(F.lit(1)).alias("count"),
             F.avg("polarity").alias("avg_polarity"),
             F.avg("subjectivity").alias("avg_subjectivity"),
+            F.count("event_time").alias("_timed"),
         )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 
@@ -77,14 +91,16 @@ def sentiment_trend_by_label(scored: DataFrame, bucket: str = "1 hour") -> DataF
     """Per ``bucket`` of authoring time: count, label counts (zero-filled) and mean scores."""
     timed = scored if "event_time" in scored.columns else with_event_time(scored)
     return (
-        timed.where(F.col("event_time").isNotNull())
-        .groupBy(F.window("event_time", bucket).start.alias("bucket_start"))
+        timed.groupBy(bucket_start("event_time", bucket).alias("bucket_start"))
         .agg(
             F.count(F.lit(1)).alias("count"),
             *_label_counts(),
             F.avg("polarity").alias("avg_polarity"),
             F.avg("subjectivity").alias("avg_subjectivity"),
+            F.count("event_time").alias("_timed"),
         )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.codec import encode_minimal_post, encode_post as encode_post_col, parse_minimal_post
 from postpulse.session import scratch_path
-from postpulse.streaming.sinks import write_lines
+from postpulse.streaming.sinks import publish_kafka, write_lines
 from postpulse.functions.codec import format_created_at as format_created_at_col
 from postpulse.functions.codec import ingest_timestamp as ingest_timestamp_col
 from postpulse.functions.selection import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, keyword_match, language_match
@@ -77,20 +77,24 @@ def kafka_publish(
     keywords=DEFAULT_KEYWORDS,
     language: str | None = DEFAULT_LANGUAGE,
     topic: str = DEFAULT_TOPIC,
+    bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Selected records as unkeyed messages: the post columns plus ``key``, ``value``, ``topic``.
 
-    ``value`` is the UTF-8 JSON of the post. The result is exactly what a batch
-    ``write.format("kafka")`` publishes (see :func:`postpulse.streaming.sinks.publish_kafka`).
+    ``value`` is the UTF-8 JSON of the post. With ``bootstrap_servers`` the
+    messages are published there; without, they are only returned.
     """
     selected = P.select_posts(ensure_parallelism(I.records(spark, folder)), keywords, language)
     posts = P.post_envelope(selected, clock=F.col("poll_time"))
-    return posts.select(
+    published = posts.select(
         *posts.columns,
         F.lit(None).cast("binary").alias("key"),
         F.encode(encode_post_col(), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
     )
+    if bootstrap_servers:
+        publish_kafka(published, bootstrap_servers)
+    return published
 
 
 def json_lines_publish(

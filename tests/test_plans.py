@@ -41,3 +41,18 @@ def test_store_reads_only_committed_files_and_needed_columns(spark, sf001):
 def test_rule_matching_runs_once(spark, sf001):
     plan = _plan(PP.keyword_rule_sentiment(spark, sf001))
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_trend_decodes_each_message_once(spark, sf001):
+    plan = PM.sentiment_trend(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    decoding = [line for line in plan.splitlines() if "from_json" in line]
+    assert len(decoding) == 1 and "Filter" not in decoding[0]
+
+
+def test_selected_posts_are_published(spark, sf001, monkeypatch):
+    sent = []
+    monkeypatch.setattr(PP, "publish_kafka", lambda rows, servers: sent.append((rows.columns[-3:], servers)))
+    PP.kafka_publish(spark, sf001)
+    assert not sent
+    PP.kafka_publish(spark, sf001, bootstrap_servers="broker:9092")
+    assert sent == [(["key", "value", "topic"], "broker:9092")]
