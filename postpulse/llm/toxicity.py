@@ -1,14 +1,16 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
-A text's features are which words it has, hashed into ``BUCKETS`` places. One
-set of weights and ordered thresholds give the chance of each grade or worse:
+A text's features are which words it has, and which word starts recur in it,
+hashed into ``BUCKETS`` places. Starts catch compounds and inflected forms, each
+of which is rare. Any start turns up by chance in a long text, so it counts only
+where it is dense. One set of weights and ordered thresholds give the chance of
+each grade or worse:
 ``P(grade >= k) = logistic(weights . words - threshold k)``. The result is the
 expected grade, the sum of these chances.
 
 Labels may be grades, or just yes or no. For the latter, toxic texts are graded
 by how often they use the words that set toxic texts apart: once is mild,
-``SEVERE`` times or more is severe. Toxic texts without any such word can't be
-graded and teach nothing, unless there are no such words at all.
+``SEVERE`` times or more is severe. Toxic texts without any such word are mild.
 
 The model learns from at most ``MOST_LABELLED`` labelled documents. Null and
 empty texts have no words and get the grade of such a text. With labels of one
@@ -25,20 +27,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import ALPHANUMERIC, hash_words, text_blocks
+from postpulse.llm.words import ALPHANUMERIC, hash_words, mix, text_blocks
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 22
 MOST_LABELLED = 20_000
 SEVERE = 4
 #: Labelled texts that a word must occur in to count as a feature.
 LEAST_TEXTS = 5
+#: Characters of a word start.
+START = 5
+#: A start recurs if a text has it twice or more, and once in so many words.
+DENSE = 200
 
 
 def word_places(texts: pa.Array) -> list[np.ndarray]:
-    """The place of each word of each text."""
-    words = hash_words(texts, ALPHANUMERIC)
-    places = (words.hashes % np.uint64(BUCKETS)).astype(np.int32)
-    return [places[a:b] for a, b in zip(words.firsts, words.firsts[1:])]
+    """For each word of each text, its place and that of its start; the word's own again if the start doesn't recur."""
+    words, starts = hash_words(texts, ALPHANUMERIC), hash_words(texts, ALPHANUMERIC, START)
+    # Scrambled again, so that a start is not taken for the word of the same letters.
+    pairs = np.stack([words.hashes, mix(starts.hashes + np.uint64(1))], axis=1) % np.uint64(BUCKETS)
+    found = [pairs[a:b].astype(np.int32) for a, b in zip(words.firsts, words.firsts[1:])]
+    for text in found:
+        _, own, counts = np.unique(text[:, 1], return_inverse=True, return_counts=True)
+        text[:, 1] = np.where(counts[own] >= max(2, len(text) / DENSE), text[:, 1], text[:, 0])
+    return found
 
 
 class Ordinal(NamedTuple):
@@ -51,26 +62,31 @@ class Ordinal(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.thresholds - sums[:, None], -30, 30)))
 
 
-def telling_words(texts: list[np.ndarray], toxic: np.ndarray, least: float = 0.006) -> np.ndarray:
+def telling_words(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Whether each place speaks for toxicity.
 
-    Such a word is in more toxic texts than its frequency lets expect: over twice
-    as many, and more by the share ``least`` of all texts. Rare words that a few
-    copied texts share stay below that.
+    Most texts with such a place are toxic, and so many more than expected that
+    chance would hardly bring up one like it among all places looked at. This holds
+    for any share of toxic texts and for small languages, and the plain words of a
+    language with more toxic texts than others don't pass.
     """
     counts = np.zeros((2, BUCKETS))
     for text, kind in zip(texts, toxic):
         counts[int(kind), np.unique(text)] += 1
-    expected = counts.sum(0) * (toxic.mean() if len(toxic) else 0)
-    return (counts[1] >= LEAST_TEXTS) & (counts[1] > 2 * expected) & (counts[1] - expected >= least * len(texts))
+    places = np.flatnonzero(counts[1] >= LEAST_TEXTS)
+    found, expected = counts[1, places], counts[:, places].sum(0) * (toxic.mean() if len(toxic) else 0)
+    # Chernoff's bound on the chance of so many, as a negative logarithm.
+    evidence = found * np.log(found / expected) - (found - expected)
+    telling = np.zeros(BUCKETS, bool)
+    telling[places] = (found > counts[0, places]) & (evidence >= np.log(20 * max(1, len(places))))
+    return telling
 
 
 def severity(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Grades 0 to 3 from yes-or-no labels; -1 for toxic texts that can't be graded."""
+    """Grades 0 to 3 from yes-or-no labels."""
     telling = telling_words(texts, toxic)
-    uses = np.array([int(telling[t].sum()) for t in texts])
-    none = -1 if telling.any() else 1
-    return np.where(toxic, np.where(uses == 0, none, 1 + (uses > 1) + (uses >= SEVERE)), 0)
+    uses = np.array([int(telling[t].any(axis=1).sum()) for t in texts])
+    return np.where(toxic, 1 + (uses > 1) + (uses >= SEVERE), 0)
 
 
 def fit(texts: list[np.ndarray], grades: np.ndarray) -> Ordinal:
@@ -117,10 +133,14 @@ def descend(texts: list[np.ndarray], grades: np.ndarray, allowed: np.ndarray, sp
 
 
 def one_of_each(texts: list[np.ndarray]) -> list[int]:
-    """One of each group of near copies (equal minima of two hashes), whose shared rare words would look telling."""
+    """One of each group of near copies, whose shared rare words would look telling.
+
+    Copies have equal minima of two hashes of their word pairs; single words are too often shared by texts that differ.
+    """
     seen = {}
     for i, text in enumerate(texts):
-        words = text.astype(np.uint32)
+        words = text[:, 0].astype(np.uint32)
+        words = words[:-1] * np.uint32(0xC2B2AE35) + words[1:] if len(words) > 1 else words
         seen.setdefault(tuple(int((words * np.uint32(odd)).min()) for odd in (0x9E3779B1, 0x85EBCA6B)) if len(text) else i, i)
     return list(seen.values())
 
@@ -138,11 +158,11 @@ def learn_severity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
 
     texts = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     rows = sorted(texts.join(F.broadcast(known), "key").select("label", "text").mapInArrow(described, "label int, words binary").collect())
-    words = [np.frombuffer(r["words"], np.int32) for r in rows]
+    words = [np.frombuffer(r["words"], np.int32).reshape(-1, 2) for r in rows]
     own = one_of_each(words)
     words, grades = [words[i] for i in own], np.array([rows[i]["label"] for i in own], np.int64)
     grades = grades if len(grades) and grades.max() > 1 else severity(words, grades > 0)
-    return fit([w for w, g in zip(words, grades) if g >= 0], grades[grades >= 0])
+    return fit(words, grades)
 
 
 def score_severity(documents: DataFrame, model: Ordinal, key: str = "doc_id", text: str = "text") -> DataFrame:

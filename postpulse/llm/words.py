@@ -80,10 +80,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> t
     return np.flatnonzero(begins), np.flatnonzero(stops) + 1
 
 
-def hash_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
-    """Every word of every text."""
+def hash_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE, letters: int | None = None) -> Words:
+    """Every word of every text, or just the first ``letters`` characters of each."""
     data, offsets = text_bytes(texts)
     starts, ends = word_bounds(data, offsets, is_word)
+    if letters is not None:
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(letters, len(data)))
+        ends = np.minimum(ends, characters[np.searchsorted(characters, starts) + letters])
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):

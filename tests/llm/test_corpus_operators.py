@@ -188,6 +188,22 @@ def test_classifiers_learn_from_labels(spark):
     assert quality.score_quality(table, nothing).first()["score"] == 0.5
 
 
+def test_few_toxic_texts_of_a_small_language_are_learned(spark):
+    """The rude words are made up for the test; each is a compound that hardly occurs twice."""
+    random = np.random.default_rng(5)
+
+    def text(i, rude):
+        words = [f"{'ab'[i % 8 == 0]}{n}" for n in random.integers(0, 300, 100)]
+        return " ".join(words + [f"zôrgu{n}" for n in random.integers(0, 10**6, 4 * rude)])
+
+    rows = [(i, text(i, i % 48 == 0)) for i in range(2400)]
+    labels = spark.createDataFrame([(i, int(i % 48 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    table = documents(spark, rows)
+    model = toxicity.learn_severity(table, labels, learn_from=F.col("doc_id") % 96 < 48)
+    found = {r["doc_id"] for r in toxicity.score_severity(table, model).where("toxic >= 0.5").collect()}
+    assert found == set(range(0, 2400, 48))
+
+
 def test_language_model_is_a_distribution_that_learns(spark, texts):
     table = documents(spark, texts).withColumn("known", F.col("doc_id") % 5 != 0)
     scores = pitman_yor.score_texts(table, F.col("known")).collect()
