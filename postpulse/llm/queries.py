@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import chat
-from postpulse.llm.compression import compression_verdicts
+from postpulse.llm.compression import compression_verdicts, learn_bands
 from postpulse.llm.line_dedup import drop_common_lines
 from postpulse.llm.near_duplicates import near_duplicates
 from postpulse.llm.packing import pack, tokenize
@@ -85,7 +85,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 
 def compression_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition and noise: surface counts, compression ratios and whether a document stays."""
-    measured = compression_verdicts(read_table(spark, folder, "documents"))
+    documents = read_table(spark, folder, "documents")
+    measured = compression_verdicts(documents, bands=learn_bands(documents, read_table(spark, folder, "labels")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return measured.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "ratio", "n_chunks", "chunks_out_of_band")

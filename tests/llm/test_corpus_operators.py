@@ -171,6 +171,24 @@ def test_compression_rejects_repetition_and_noise(spark):
     assert (got[5]["n_words"], got[5]["n_repeat_words"], got[5]["n_dup_lines"], got[5]["word_chars"]) == (12, 12, 1, 12)
 
 
+def test_compression_limits_come_from_good_texts(spark):
+    """The bad texts are made up for the test: the same prose with symbols after each word."""
+    random = np.random.default_rng(4)
+
+    def prose(n, marks=("",)):
+        return " ".join("".join(random.choice(list("abcdefghijklmnop"), random.integers(2, 9))) + random.choice(marks) for _ in range(n))
+
+    sizes = random.integers(300, 1500, 400)
+    rows = [(i, prose(n, ("###", "$$$", "%%%", "&&&") if i % 4 == 0 else ("",))) for i, n in enumerate(sizes)]
+    table, labels = documents(spark, rows), spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    got = {r["doc_id"]: r["kept"] for r in compression.compression_verdicts(table, bands=compression.learn_bands(table, labels)).collect()}
+    held = range(200, 400)
+    assert sum(got[i] for i in held if i % 4 == 0) == 0
+    assert sum(got[i] for i in held if i % 4) >= 0.97 * 150
+    few = compression.learn_bands(table, labels.limit(5))
+    assert all(compression.in_band(n, r, few) == compression.in_band(n, r) for n in (0, 100, 511, 512, 4096, 70000) for r in (0.5, 1.2, 3.1, 4.2))
+
+
 def test_classifiers_learn_from_labels(spark):
     random = np.random.default_rng(3)
     good = [" ".join(random.choice(WORDS, 60)) for _ in range(150)]
