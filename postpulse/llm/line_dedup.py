@@ -5,7 +5,8 @@ Keys are hashed and counted once per document; lines whose key occurs in
 ``min_documents`` documents or more go everywhere, the others are put together
 again in their order.
 
-Every row of the input is one document, also when rows repeat. Null text counts
+Every row of the input is one document, also when rows repeat (unless copies are
+not to be counted). Null text counts
 as empty, and an empty text has one empty line. Blank lines have an empty key,
 which is shorter than ``min_chars`` and so always stays. A document that loses
 all its lines keeps an empty text.
@@ -33,17 +34,21 @@ def line_hash(line: Column, min_chars: int = 1) -> Column:
     return F.when(F.length(key) >= min_chars, F.xxhash64(key))
 
 
-def drop_common_lines(documents: DataFrame, text: str = "text", min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(documents: DataFrame, text: str = "text", min_documents: int = 10, min_chars: int = 1, count_copies: bool = True) -> DataFrame:
     """``documents`` with common lines gone from ``text``, and the columns ``n_lines`` (before) and ``n_dropped``.
 
     Texts are looked up by digest, so copies are worked out once. A key that a
     third of all documents share is pre-aggregated before it is counted, and the
     table of common keys has it once, so that the join can split its lines.
+
+    Without ``count_copies``, documents with the same text count as one, so that a
+    text with many copies doesn't lose lines that no other text has.
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     hashes = F.transform(lines_of(source), lambda line: line_hash(line, min_chars))
+    counted = documents.select(F.md5(source.cast("binary")).alias("digest"), F.array_distinct(hashes).alias("lines"))
     common = (
-        documents.select(F.explode(F.array_distinct(hashes)).alias("line"))
+        (counted if count_copies else counted.dropDuplicates(["digest"])).select(F.explode("lines").alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("line")
         .agg(F.count("*").alias("n"))

@@ -35,8 +35,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many of them share; those left with no text go."""
-    return drop_common_lines(docs).where(F.btrim("text", F.lit(" \t\n\r")) != "").select(*docs.columns)
+    """Documents without the lines that many different texts share; those left with no text go."""
+    return drop_common_lines(docs, count_copies=False).where(F.btrim("text", F.lit(" \t\n\r")) != "").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

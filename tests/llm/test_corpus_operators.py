@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postpulse.llm import chat, components, compression, line_dedup, near_duplicates, packing, phrase_index, pitman_yor, quality, toxicity, url_rules
+from postpulse.llm import chat, components, compression, line_dedup, near_duplicates, packing, phrase_index, pitman_yor, quality, stages, toxicity, url_rules
 
 WORDS = [f"w{i}" for i in range(300)]
 #: Odd rows: no text, no words, one word, white space of all kinds, repeated rows, many lines.
@@ -43,6 +43,12 @@ def test_common_lines_go(spark):
     assert (got[20]["text"], got[20]["n_lines"], got[21]["n_dropped"]) == ("", 1, 0)
 
 
+def test_copies_keep_the_lines_that_only_they_have(spark):
+    rows = [(i, "own words\nof one text\nmenu") for i in range(15)] + [(i, f"text {i}\nmenu") for i in range(15, 25)]
+    got = {r["doc_id"]: r["text"] for r in stages.without_common_lines(spark, documents(spark, rows), "").collect()}
+    assert got == {i: "own words\nof one text" if i < 15 else f"text {i}" for i in range(25)}
+
+
 def test_phrases_are_found_where_they_occur(spark, texts):
     items = [(1, texts[0][1]), (2, " ".join(texts[2][1].split()[3:9])), (3, None), (4, "nowhere to be found"), (5, "中文")]
     found = phrase_index.contamination(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"), window=6, slop=3).collect()
