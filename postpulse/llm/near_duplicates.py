@@ -2,8 +2,9 @@
 
 1. Each text becomes the set of its 5-word shingles and ``HASHES`` minima. Texts
    with equal sets are one class; everything below works on classes.
-2. Bands of ``ROWS`` minima bring candidates together. Of a million pairs at a
-   similarity of 0.85 about three share no band; at 0.5 one in seven shares one,
+2. Bands of several minima bring candidates together, as many in each as the
+   threshold allows (``band_rows``). With a threshold of 0.85 about three of a
+   million pairs that just reach it share no band; at 0.5 one in seven shares one,
    so that a passage common to many documents hardly fills a bucket.
 3. Only the low ``BITS`` bits of each minimum are kept, packed into a signature.
    Equal signature digits, less those that agree by chance, estimate the
@@ -36,8 +37,9 @@ from postpulse.llm.words import NOT_SPACE, hash_words, mix, shingles, text_block
 from postpulse.session import stored
 
 SHINGLE = 5
-ROWS, BANDS = 8, 40
-HASHES = ROWS * BANDS
+HASHES = 320
+#: Share of the pairs right at the threshold that may have no band in common.
+MISSED = 3e-5
 BITS = 4
 #: Members of a bucket that are compared at a time.
 BLOCK = 512
@@ -61,7 +63,13 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
     return found.T
 
 
-def _sketch(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def band_rows(percent: int) -> int:
+    """The most minima per band with which hardly a pair at the threshold is missed."""
+    return max([r for r in range(1, 33) if (1 - (percent / 100) ** r) ** (HASHES // r) <= MISSED], default=1)
+
+
+def _sketch(batches: Iterable[pa.RecordBatch], schema: pa.Schema, rows: int) -> Iterator[pa.RecordBatch]:
+    n_bands = HASHES // rows
     for block in text_blocks(batches, limit=1 << 20):
         sets = _sets(block.column("text"))
         full = [i for i, s in enumerate(sets) if len(s)]
@@ -70,10 +78,10 @@ def _sketch(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
             minima = _minima([sets[i] for i in full])
             low = (minima & np.uint32(2**BITS - 1)).astype(np.uint8)
             packed = np.packbits(np.unpackbits(low[:, :, None], axis=2)[:, :, -BITS:].reshape(len(full), -1), axis=1)
-            keys = np.zeros((len(full), BANDS), np.uint64)
-            for r in range(ROWS):
-                keys = mix(keys + minima[:, r::ROWS].astype(np.uint64))
-            keys = mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            keys = np.zeros((len(full), n_bands), np.uint64)
+            for r in range(rows):
+                keys = mix(keys + minima[:, r : n_bands * rows : rows].astype(np.uint64))
+            keys = mix(keys + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
             for row, i in enumerate(full):
                 s = sets[i]
                 classes[i] = np.array([len(s), s.sum(), mix(s).sum()], np.uint64).tobytes()
@@ -82,7 +90,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([columns[0], *[pa.array(c, f.type) for c, f in zip(columns[1:], list(schema)[1:])]], schema=schema)
 
 
-def sketches(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def sketches(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """One row per document: size and class of its shingle set, signature, bands (null without words)."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -90,7 +98,7 @@ def sketches(documents: DataFrame, key: str = "doc_id", text: str = "text") -> D
     source = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     ddl = SKETCH.format(key=source.schema["key"].dataType.simpleString())
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return source.mapInArrow(lambda batches: _sketch(batches, schema), ddl)
+    return source.mapInArrow(lambda batches: _sketch(batches, schema, band_rows(percent)), ddl)
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -134,7 +142,7 @@ def _searched(placed: DataFrame, largest: DataFrame, classes: DataFrame, percent
         name, component, signature, bands, size = entries.flatten()
         bits = np.unpackbits(numbers(signature, np.uint8), axis=1).reshape(len(entries), HASHES, BITS)
         digits = np.packbits(bits, axis=2)[:, :, 0]
-        return numbers(name), numbers(component), digits, bands.flatten().to_numpy().reshape(len(entries), BANDS), size.to_numpy()
+        return numbers(name), numbers(component), digits, bands.flatten().to_numpy().reshape(len(entries), -1), size.to_numpy()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +205,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     a key are separate documents of the same name.
     """
     source = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    sketched = stored(sketches(documents, key, text), "sketches")
+    sketched = stored(sketches(documents, key, text, percent), "sketches")
     grouped = sketched.where(F.col("class").isNotNull()).groupBy("class")
     classes = stored(grouped.agg(F.min("key").alias("least"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
 

@@ -14,6 +14,8 @@ from postpulse.sources.tables import read_table
 
 #: Documents with a lower quality score go.
 LEAST_SCORE = 0.3
+#: Documents that share this much of their shingles, in percent, are copies.
+COPY_PERCENT = 80
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the least id; the others stay as they are."""
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, percent=COPY_PERCENT)
     return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -97,6 +97,18 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in got) == expected
 
 
+def test_copies_with_a_fifth_changed_go(spark):
+    words = [f"u{i}" for i in range(204)]
+    # Of 200 shingles, 18 or 30 at the end differ: similarities of 182/218 and 170/230.
+    edited = {n: " ".join(words[:-n] + [f"v{i}" for i in range(n)]) for n in (18, 30)}
+    rows = [(1, " ".join(words)), (2, edited[18]), (3, edited[30].replace("v", "x"))]
+    assert {r["doc_id"] for r in stages.one_of_each_group(spark, documents(spark, rows), "").collect()} == {1, 3}
+    for percent in (50, 80, 85, 95):
+        rows_each = near_duplicates.band_rows(percent)
+        assert (1 - (percent / 100) ** rows_each) ** (near_duplicates.HASHES // rows_each) < 1e-4
+    assert near_duplicates.band_rows(85) == 8
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     got = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
