@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import chat
+from postpulse.llm.alignment import align
 from postpulse.llm.compression import compression_verdicts, learn_bands
+from postpulse.llm.exact_search import highest_products
 from postpulse.llm.line_dedup import drop_common_lines
 from postpulse.llm.near_duplicates import near_duplicates
 from postpulse.llm.packing import pack, tokenize
@@ -122,3 +124,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _share("doc_id", 10) == 0
     scores = score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual their pairs are."""
+    rows = align(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = highest_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+    return found.select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
