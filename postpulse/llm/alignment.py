@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +99,15 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return b.astype(np.int64) << 32 | a.astype(np.int64)
 
 
+def _packed(ids: np.ndarray, most: int) -> bytes:
+    """Ids below ``most`` in as few bytes as they need."""
+    return zstandard.compress(ids.astype(np.min_scalar_type(most)).tobytes())
+
+
+def _unpacked(data: bytes, most: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.min_scalar_type(most)).astype(np.uint32)
+
+
 def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs, at = np.unique(pairs, return_inverse=True)
     totals = np.zeros(len(pairs), np.int64)
@@ -118,7 +128,7 @@ class _Place:
 
     def merge(self, piece: dict) -> tuple[np.ndarray, list[str]]:
         """Counts and groups of the texts that end in this piece."""
-        a, b = (np.frombuffer(piece[c], np.uint32) for c in ("a", "b"))
+        a, b = (_unpacked(piece[c], len(lengths)) for c, lengths in zip("ab", self.lengths))
         ends_a, ends_b = (np.cumsum(lengths[ids]) + start for ids, lengths, start in ((a[:-1], self.lengths[0], piece["start_a"]), (b[:-1], self.lengths[1], piece["start_b"])))
         ends, i, j = overlaps(ends_a, ends_b)
         at = np.searchsorted(self.pairs, _pair(a[i], b[j]))
@@ -220,7 +230,7 @@ def align(documents: DataFrame, tokenizer_a: str | None = None, tokenizer_b: str
                 first, last = np.searchsorted(stops, [ends[-2] if len(ends) > 1 else 0, end[-1]], "right")
                 start_a, start_b = (int(e[k - 1]) if k else 0 for e, k in ((ends_a, i), (ends_b, j)))
                 yield rows(
-                    place=[here], piece=[number], a=[a[i : to_i + 1].tobytes()], b=[b[j : to_j + 1].tobytes()], start_a=[start_a], start_b=[start_b], keys=[keys[first:last]], ends=[stops[first:last]]
+                    place=[here], piece=[number], a=[_packed(a[i : to_i + 1], len(bytes_a))], b=[_packed(b[j : to_j + 1], len(bytes_b))], start_a=[start_a], start_b=[start_b], keys=[keys[first:last]], ends=[stops[first:last]]
                 )
                 number += 1
             merged += len(a) + len(b)
