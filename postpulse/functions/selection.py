@@ -1,7 +1,7 @@
 """Selection of posts by tracked keywords and language.
 
-A text's tokens are its lower-cased maximal matches of an optional ``#``
-followed by word characters (Unicode letters, numbers, underscore). A keyword
+A text's tokens are its maximal matches of an optional ``#`` followed by word
+characters (Unicode letters, numbers, underscore), lower-cased once found. A keyword
 is lower-cased and split on whitespace; it matches a text when every one of its
 words is among the text's tokens, in any order or place. The ``#`` belongs to
 its token, so ``#AI`` matches ``#ai`` but neither ``AI`` nor ``#AIR``.
@@ -101,7 +101,7 @@ def rule_words(track_rules: DataFrame) -> DataFrame:
 def post_tokens(text: Column | str) -> Column:
     """Lower-cased tokens of ``text``: ``#?`` followed by word characters."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def matching_rules(text: str, rules, lang: str | None = None) -> Column:
@@ -117,7 +117,7 @@ def matching_rules(text: str, rules, lang: str | None = None) -> Column:
     lang_sql = None if lang is None else _column_sql(lang)
     index = {w: i for i, w in enumerate(vocab)}
     position = hashed_lookup("t", vocab, [str(i) for i in range(len(vocab))], "-1")
-    tokens = f"regexp_extract_all(lower({text_sql}), {sql_string(TOKEN_PATTERN)}, 0)"
+    tokens = f"transform(regexp_extract_all({text_sql}, {sql_string(TOKEN_PATTERN)}, 0), t -> lower(t))"
     matched = f"array_distinct(filter(transform({tokens}, t -> {position}), p -> p >= 0))"
     picks = []
     for r in rules:

@@ -62,13 +62,14 @@ def scored(
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
-    """The committed rows of the archived store; a missing store has none."""
+    """The committed rows of the archived store; a missing store has none, one without its commit log is an error."""
     try:
-        return committed_rows(read_table(spark, folder, ARCHIVE), read_table(spark, folder, COMMITS))
+        archive = read_table(spark, folder, ARCHIVE)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return empty_store(spark)
         raise
+    return committed_rows(archive, read_table(spark, folder, COMMITS))
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from postpulse.functions.scoring import classify_sentiment as classify_col
 from postpulse.functions.scoring import score_text
 from postpulse.operators import metrics as M
 from postpulse.operators import posts as P
+from postpulse.operators import trends as R
 from postpulse.operators.quarantine import malformed_messages as malformed_op
 from postpulse.plans import inputs as I
 from postpulse.sources.messages import DEFAULT_TOPIC
@@ -157,6 +158,16 @@ def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     return P.score_posts(posts, I.lexicon(spark, folder)).select(*STORE_COLUMNS)
 
 
+def trending_hashtags(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """The most used hashtags of each day, every post counted once."""
+    return R.trending_hashtags(dedup_posts(spark, folder), most)
+
+
+def negative_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which negative posts are unusually frequent."""
+    return R.negative_spikes(I.scored(spark, folder, keep_cleaned=False))
+
+
 def distinct_posts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per label: messages and approximate distinct post ids."""
     return M.distinct_posts_approx(I.scored(spark, folder, keep_cleaned=False))

@@ -17,6 +17,7 @@ from postpulse.functions.codec import format_created_at as format_created_at_col
 from postpulse.functions.codec import ingest_timestamp as ingest_timestamp_col
 from postpulse.functions.selection import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, keyword_match, language_match
 from postpulse.operators import posts as P
+from postpulse.operators import trends as R
 from postpulse.operators.rules import rule_matches, rule_sentiment, rule_trend
 from postpulse.plans import inputs as I
 from postpulse.sources.messages import DEFAULT_TOPIC
@@ -135,3 +136,14 @@ def sentiment_by_rule_trend(spark: SparkSession, folder: str, bucket: str = "1 h
     """Per tracked-keyword rule and hour of authoring time: matching messages and their sentiment."""
     rules, _ = I.rules(spark, folder)
     return rule_trend(I.scored(spark, folder, keep_cleaned=False), rules, bucket)
+
+
+def engagement_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reposts, replies, likes and quotes per label, from the newest poll of each post."""
+    newest = R.newest_records(I.records(spark, folder))
+    return R.engagement_by_sentiment(P.score_posts(newest, I.lexicon(spark, folder), keep_cleaned=False))
+
+
+def poll_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls that returned only new posts and as many as a request can: some may be missing."""
+    return R.poll_coverage(I.records(spark, folder))
