@@ -6,11 +6,12 @@ is lower-cased and split on whitespace; it matches a text when every one of its
 words is among the text's tokens, in any order or place. The ``#`` belongs to
 its token, so ``#AI`` matches ``#ai`` but neither ``AI`` nor ``#AIR``.
 
-Matching is one expression per row: each token is looked up in the constant
-vocabulary of all rule words (a hashed lookup, so tokens outside it cost one
-hash-set test), giving the set of matched words; each rule then checks that
-its words are all in that set. Nothing is shuffled, and the operator works on
-streams as well as tables.
+A few keywords given as parameters are matched in one expression per row: each
+token is looked up in the constant vocabulary of their words (a hashed lookup, so
+tokens outside it cost one hash-set test), and each keyword checks that its words
+were all found. A table of rules, of any size, becomes an index instead: each rule
+is filed under one of its words (:func:`rule_index`), so a text is held only
+against the rules filed under its own tokens.
 """
 
 from __future__ import annotations
@@ -30,14 +31,6 @@ DEFAULT_LANGUAGE = "en"
 
 TOKEN_PATTERN = rf"#?[{WORD_CLASS}]+"
 
-#: Largest rule set that is inlined into the plan.
-MAX_INLINE_RULES = 2_000
-
-
-class TooManyRules(ValueError):
-    """Raised when a rule table exceeds the size that may be inlined into a plan."""
-
-
 @dataclass(frozen=True)
 class Rule:
     """One tracked keyword: its id, its lower-cased words and an optional language."""
@@ -59,43 +52,17 @@ def rules_from_keywords(keywords) -> list[Rule]:
     return [Rule(i, keyword_words(k)) for i, k in enumerate(keywords)]
 
 
-def load_rules(track_rules: DataFrame, max_rules: int = MAX_INLINE_RULES, allow_join: bool = False):
-    """Read a ``rule_id, keyword, lang`` table, checking its size first.
+def rule_index(track_rules: DataFrame) -> DataFrame:
+    """The rules of a ``rule_id, keyword, lang`` table, each filed under the longest of its words.
 
-    Returns the rules as a list when there are at most ``max_rules``. A larger
-    table raises :class:`TooManyRules`, or with ``allow_join`` is returned as a
-    table of rule words for :func:`rule_words` based matching by join. A rule
-    whose ``lang`` is null or empty accepts any language.
-    """
-    rows = track_rules.select("rule_id", "keyword", "lang").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        if allow_join:
-            return rule_words(track_rules)
-        raise TooManyRules(f"more than {max_rules} rules")
-    return [
-        Rule(int(r["rule_id"]), keyword_words(r["keyword"]), r["lang"] if r["lang"] else None)
-        for r in rows
-    ]
-
-
-def rule_words(track_rules: DataFrame) -> DataFrame:
-    """One row per (rule, distinct keyword word): ``rule_id, rule_lang, word, n_words``.
-
-    Words are the keyword lower-cased and split on whitespace runs, as for
-    inline rules; ``rule_lang`` is null when the rule accepts any language.
+    Columns ``word, rule_id, words, rule_lang``. A rule whose ``lang`` is null or
+    empty accepts any language (null here); one without words matches nothing and
+    has no row.
     """
-    words = F.array_distinct(
-        F.filter(F.split(F.lower(F.col("keyword")), SPACE_RUN_PATTERN), lambda w: w != F.lit(""))
-    )
-    return (
-        track_rules.select(
-            F.col("rule_id").cast("bigint").alias("rule_id"),
-            F.when(F.col("lang") == F.lit(""), F.lit(None)).otherwise(F.col("lang")).alias("rule_lang"),
-            words.alias("words"),
-        )
-        .where(F.size("words") > 0)
-        .select("rule_id", "rule_lang", F.explode("words").alias("word"), F.size("words").alias("n_words"))
-    )
+    words = F.array_distinct(F.filter(F.split(F.lower("keyword"), SPACE_RUN_PATTERN), lambda w: w != F.lit("")))
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    rules = track_rules.select(F.col("rule_id").cast("bigint").alias("rule_id"), words.alias("words"), F.nullif("lang", F.lit("")).alias("rule_lang"))
+    return rules.where(F.size("words") > 0).select(longest["word"].alias("word"), "rule_id", "words", "rule_lang")
 
 
 def post_tokens(text: Column | str) -> Column:

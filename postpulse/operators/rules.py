@@ -1,10 +1,11 @@
 """Tracked-keyword rules: which posts each rule matches, and how those posts score.
 
-The rule table is small and size-checked (:func:`postpulse.functions.selection.load_rules`);
-each row is tested against all rules in one pass over its tokens, and the
-matches are exploded into (rule, row) pairs. Nothing is shuffled to find the
-matches, and a rule that matches a third of all posts costs no more than any
-other: the per-rule aggregates pre-aggregate on the map side.
+Each rule is filed under one of its words. A post's tokens are joined to that
+index, and only the rules found there are tested in full, so work grows with the
+rules a post could match and not with their number. The join is left to adaptive
+execution: a rule table that is small enough is broadcast, and a large one meets
+the tokens by word. The per-rule aggregates pre-aggregate on the map side, so a
+rule that matches a third of all posts costs no more than any other.
 """
 
 from __future__ import annotations
@@ -12,59 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.selection import Rule, matching_rules, post_tokens
+from postpulse.functions.selection import post_tokens, rule_index
+from postpulse.operators.metrics import bucket_start, with_event_time
 
 
-def rule_matches(rows: DataFrame, rules, text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per (input row, rule it matches), with ``rule_id`` added in front.
+def rule_matches(rows: DataFrame, track_rules: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per input row and rule of ``track_rules`` it matches, with ``rule_id`` in front.
 
-    ``rules`` is a list of :class:`Rule` (matched inline) or a table of rule
-    words from :func:`postpulse.functions.selection.rule_words` (matched by
-    join). Repeated input rows give repeated pairs.
+    Repeated input rows give repeated pairs; null text matches nothing.
     """
-    if isinstance(rules, DataFrame):
-        return _rule_matches_by_join(rows, rules, text, lang)
-    matched = rows.withColumn("_rules", matching_rules(text, rules, lang))
-    # explode_outer keeps the matcher out of any filter that Spark would infer
-    # from an inner explode (and push below the projection, matching twice).
-    pairs = matched.select(F.explode_outer("_rules").alias("rule_id"), *rows.columns)
-    return pairs.where(F.col("rule_id").isNotNull())
+    tokens = rows.select(F.struct(*[F.col(c) for c in rows.columns]).alias("row"), F.array_distinct(post_tokens(text)).alias("tokens"))
+    # explode_outer infers no filter that would read the text a second time below it.
+    filed = tokens.select("row", "tokens", F.explode_outer("tokens").alias("word")).join(rule_index(track_rules), "word")
+    complete = F.size(F.array_except("words", "tokens")) == 0
+    spoken = F.col("rule_lang").isNull() | F.coalesce(F.col(f"row.{lang}") == F.col("rule_lang"), F.lit(False))
+    return filed.where(complete & spoken).select("rule_id", "row.*")
 
 
-def _rule_matches_by_join(rows: DataFrame, words: DataFrame, text: str, lang: str) -> DataFrame:
-    """Match a large rule table: join each row's distinct tokens to the rule words.
-
-    Rows get an id and are checkpointed, so that the matches can be joined back
-    to exactly the rows they came from. A (row, rule) pair matches when the
-    number of the rule's words among the row's tokens equals the rule's word
-    count, and the language condition holds.
-    """
-    from postpulse.session import checkpoint_root
-
-    checkpoint_root(rows.sparkSession)
-    rid = "_pp_row"
-    base = rows.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
-    tokens = base.select(
-        rid, F.col(lang).alias("_lang"), F.explode(F.array_distinct(post_tokens(F.col(text)))).alias("word")
-    )
-    hits = tokens.join(words, on="word", how="inner").where(
-        F.col("rule_lang").isNull() | F.coalesce(F.col("_lang") == F.col("rule_lang"), F.lit(False))
-    )
-    matched = (
-        hits.groupBy(rid, "rule_id", "n_words")
-        .agg(F.count(F.lit(1)).alias("_found"))
-        .where(F.col("_found") == F.col("n_words"))
-        .select(rid, "rule_id")
-    )
-    return base.join(matched, on=rid, how="inner").select("rule_id", *rows.columns)
-
-
-def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -> DataFrame:
+def rule_sentiment(scored: DataFrame, track_rules: DataFrame) -> DataFrame:
     """Per rule: matching rows, mean scores (null with no match) and label counts.
 
-    Every rule in ``all_rules`` appears, with zero counts when nothing matches.
+    Every rule appears, with zero counts when nothing matches.
     """
-    pairs = rule_matches(scored.select("text", "lang", "polarity", "subjectivity", "sentiment"), rules)
+    pairs = rule_matches(scored.select("text", "lang", "polarity", "subjectivity", "sentiment"), track_rules)
     per_rule = pairs.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg("polarity").alias("avg_polarity"),
@@ -75,7 +46,7 @@ def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -
     )
     # One row per rule on each side; adaptive execution broadcasts the smaller
     # when its measured size allows.
-    joined = all_rules.select("rule_id").join(per_rule, on="rule_id", how="left")
+    joined = track_rules.select(F.col("rule_id").cast("bigint")).join(per_rule, on="rule_id", how="left")
     return joined.select(
         "rule_id",
         F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches"),
@@ -85,20 +56,19 @@ def rule_sentiment(scored: DataFrame, rules: list[Rule], all_rules: DataFrame) -
     )
 
 
-def rule_trend(scored: DataFrame, rules: list[Rule], bucket: str = "1 hour") -> DataFrame:
+def rule_trend(scored: DataFrame, track_rules: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """Per rule and ``bucket`` of authoring time: matching rows and their mean scores.
 
     Rows without a readable authoring time are left out.
     """
-    from postpulse.operators.metrics import with_event_time
-
     timed = with_event_time(scored.select("text", "lang", "created_at", "polarity", "subjectivity", "sentiment"))
-    pairs = rule_matches(timed, rules).where(F.col("event_time").isNotNull())
-    return pairs.groupBy("rule_id", F.window("event_time", bucket).start.alias("bucket_start")).agg(
+    per_bucket = rule_matches(timed, track_rules).groupBy("rule_id", bucket_start("event_time", bucket).alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("polarity").alias("avg_polarity"),
         F.avg("subjectivity").alias("avg_subjectivity"),
         F.count_if(F.col("sentiment") == F.lit("Positive")).cast("bigint").alias("positive"),
         F.count_if(F.col("sentiment") == F.lit("Neutral")).cast("bigint").alias("neutral"),
         F.count_if(F.col("sentiment") == F.lit("Negative")).cast("bigint").alias("negative"),
+        F.count("event_time").alias("_timed"),
     )
+    return per_bucket.where(F.col("_timed") > 0).drop("_timed")

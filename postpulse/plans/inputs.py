@@ -7,10 +7,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.functions.scoring import Lexicon, load_lexicon
-from postpulse.functions.selection import Rule, load_rules
 from postpulse.operators.posts import decode_messages, score_posts
 from postpulse.sources.messages import DEFAULT_TOPIC, subscribe
 from postpulse.sources.store import committed_rows, empty_store
@@ -82,11 +80,6 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return ensure_parallelism(read_table(spark, folder, LINES))
 
 
-def rules(spark: SparkSession, folder: str) -> tuple[list[Rule] | DataFrame, DataFrame]:
-    """Tracked-keyword rules and the rule table's ids.
-
-    Rules come as a list when the table is small enough to inline (checked),
-    otherwise as a table of rule words matched by join.
-    """
-    table = read_table(spark, folder, RULES)
-    return load_rules(table, allow_join=True), table.select(F.col("rule_id").cast("bigint"))
+def rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracked-keyword rules."""
+    return read_table(spark, folder, RULES)

@@ -121,21 +121,18 @@ def json_lines_publish(
 
 def keyword_rule_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of polled records and the tracked-keyword rules they match."""
-    rules, _ = I.rules(spark, folder)
     recs = ensure_parallelism(I.records(spark, folder).select("poll_id", "id", "text", "lang"))
-    return rule_matches(recs, rules).select("rule_id", "poll_id", "id")
+    return rule_matches(recs, I.rules(spark, folder)).select("rule_id", "poll_id", "id")
 
 
 def keyword_rule_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per tracked-keyword rule: matching messages, mean scores and label counts."""
-    rules, table = I.rules(spark, folder)
-    return rule_sentiment(I.scored(spark, folder, keep_cleaned=False), rules, table)
+    return rule_sentiment(I.scored(spark, folder, keep_cleaned=False), I.rules(spark, folder))
 
 
 def sentiment_by_rule_trend(spark: SparkSession, folder: str, bucket: str = "1 hour") -> DataFrame:
     """Per tracked-keyword rule and hour of authoring time: matching messages and their sentiment."""
-    rules, _ = I.rules(spark, folder)
-    return rule_trend(I.scored(spark, folder, keep_cleaned=False), rules, bucket)
+    return rule_trend(I.scored(spark, folder, keep_cleaned=False), I.rules(spark, folder), bucket)
 
 
 def engagement_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 
-from postpulse.functions.selection import Rule, keyword_match, keyword_words, language_match, load_rules, matching_rules
+from postpulse.functions.selection import Rule, keyword_match, keyword_words, language_match, matching_rules
 from postpulse.operators.posts import select_posts
+from postpulse.operators.rules import rule_matches
 from postpulse.plans import inputs as I
 from postpulse.plans import producer as PP
 from postpulse.sources.tables import read_table
@@ -83,13 +84,6 @@ def test_matching_rules_order_and_language(spark):
     assert df.where(keyword_match("text", ["#ai"])).count() == 1
 
 
-def test_rule_table_size_is_checked(spark):
-    df = spark.createDataFrame([(i, f"k{i}", None) for i in range(5)], "rule_id bigint, keyword string, lang string")
-    assert len(load_rules(df, max_rules=5)) == 5
-    with pytest.raises(ValueError):
-        load_rules(df, max_rules=4)
-
-
 def test_rule_trend_matches_python(spark, sf001):
     import datetime as dt
 
@@ -110,14 +104,11 @@ def test_rule_trend_matches_python(spark, sf001):
     assert got == dict(want) and isinstance(next(iter(got))[1], dt.datetime)
 
 
-def test_large_rule_tables_are_matched_by_join(spark, sf001):
-    from postpulse.functions.selection import rule_words
-    from postpulse.operators.rules import rule_matches
-
-    table = read_table(spark, sf001, "track_rules")
-    recs = I.records(spark, sf001).select("poll_id", "id", "text", "lang")
-    inline = rule_matches(recs, load_rules(table)).select("rule_id", "poll_id", "id")
-    joined = rule_matches(recs, rule_words(table)).select("rule_id", "poll_id", "id")
-    assert isinstance(load_rules(table, max_rules=3, allow_join=True), type(table))
-    assert inline.count() == joined.count() > 0
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+def test_many_rules_are_matched_like_few(spark):
+    words = [f"w{i}" for i in range(60)]
+    rules = [(i, f" {words[i % 60].upper()}  {words[i * 7 % 60]}", [None, "", "en", "fr"][i % 4]) for i in range(5000)] + [(5000, " ", None), (5001, None, None)]
+    posts = [(i, " ".join(words[i % 50 : i % 50 + 8]), ["en", "fr", None][i % 3]) for i in range(40)] + [(40, None, "en"), (41, "", "en"), (41, "w1 w1 w7", "en"), (41, "w1 w1 w7", "en")]
+    table = spark.createDataFrame(rules, "rule_id int, keyword string, lang string")
+    got = rule_matches(spark.createDataFrame(posts, "id int, text string, lang string"), table)
+    want = Counter((r, p) for p, text, own in posts for r, keyword, lang in rules if keyword_words(keyword) and {*keyword_words(keyword)} <= {*(text or "").split()} and (not lang or lang == own))
+    assert Counter((r.rule_id, r.id) for r in got.collect()) == want and len(want) > 1000
