@@ -1,6 +1,6 @@
 """Words of Arrow text columns as 64-bit hashes, without a Python object per word.
 
-A word is a maximal run of bytes that ``is_word`` marks; A-Z count as a-z. Bytes
+A word is a maximal run of bytes that ``is_word`` marks; by default A-Z count as a-z. Bytes
 from 0x80 up belong to words in both tables here, so words of any script stay
 whole. Equal words have equal hashes; distinct words collide about as often as
 random 64-bit numbers do. Nulls count as empty texts.
@@ -20,7 +20,8 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _POWERS = np.cumprod(np.full(_SPAN, _BASE, np.uint64))
 _INVERSES = np.cumprod(np.full(_SPAN, pow(_BASE, -1, 1 << 64), np.uint64))
 _LETTERS = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_LETTERS[65:91] = _LETTERS[97:123]
+_FOLDED = _LETTERS.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 
 #: Everything but ASCII white space belongs to a word.
 NOT_SPACE = np.ones(256, bool)
@@ -80,26 +81,26 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> t
     return np.flatnonzero(begins), np.flatnonzero(stops) + 1
 
 
-def hash_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE, letters: int | None = None) -> Words:
-    """Every word of every text, or just the first ``letters`` characters of each."""
+def hash_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE, letters: int | None = None, fold: bool = True) -> Words:
+    """Every word of every text, or just the first ``letters`` characters of each; without ``fold`` A-Z stay apart from a-z."""
     data, offsets = text_bytes(texts)
     starts, ends = word_bounds(data, offsets, is_word)
     if letters is not None:
         characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(letters, len(data)))
         ends = np.minimum(ends, characters[np.searchsorted(characters, starts) + letters])
-    hashes = np.empty(len(starts), np.uint64)
+    hashes, values = np.empty(len(starts), np.uint64), _FOLDED if fold else _LETTERS
     at = 0
     while at < len(starts):
         low = starts[at]
         to = int(np.searchsorted(ends, low + _SPAN, "right"))
         if to > at:
             sums = np.zeros(ends[to - 1] - low + 1, np.uint64)
-            np.cumsum(_LETTERS[data[low : ends[to - 1]]] * _POWERS[: len(sums) - 1], out=sums[1:])
+            np.cumsum(values[data[low : ends[to - 1]]] * _POWERS[: len(sums) - 1], out=sums[1:])
             hashes[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * _INVERSES[starts[at:to] - low]
         else:  # one word longer than a span: its pieces' sums, chained
             to, total = at + 1, np.zeros(1, np.uint64)
             for piece in range(low, ends[at], _SPAN):
-                part = _LETTERS[data[piece : min(piece + _SPAN, ends[at])]]
+                part = values[data[piece : min(piece + _SPAN, ends[at])]]
                 total = mix(total + np.sum(part * _POWERS[: len(part)], keepdims=True))
             hashes[at] = total[0]
         at = to

@@ -189,6 +189,22 @@ def test_compression_rejects_repetition_and_noise(spark):
     assert (got[5]["n_words"], got[5]["n_repeat_words"], got[5]["n_dup_lines"], got[5]["word_chars"]) == (12, 12, 1, 12)
 
 
+def test_surface_counts_match_python(spark):
+    """Case matters for repetition; made-up texts with repeats that differ only in it."""
+    random = np.random.default_rng(8)
+    words = ["a", "A", "the", "The", "Ünï", "ünï", "#tag", "x<>y", "中文"]
+    texts = [None, "", " \n\t", *["".join(f"{w}{s}" for w, s in zip(random.choice(words, n), random.choice([" ", "\n", "  ", "\x0b"], n))) for n in (1, 3, 4, 12, 40, 200, 9000)]]
+    want = {}
+    for i, text in enumerate(texts):
+        own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = Counter(zip(own, own[1:], own[2:]))
+        again = {k + j for k in range(len(own) - 2) if windows[tuple(own[k : k + 3])] > 1 for j in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want[i] = (len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again))
+    got = compression.measure_texts(documents(spark, [*enumerate(texts)])).collect()
+    assert {r["doc_id"]: (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) for r in got} == want
+
+
 def test_compression_limits_come_from_good_texts(spark):
     """The bad texts are made up for the test: the same prose with symbols after each word."""
     random = np.random.default_rng(4)
