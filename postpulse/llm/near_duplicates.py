@@ -15,10 +15,10 @@
 A band's bucket may hold a large share of all classes. Each bucket therefore
 first links its members to one of them, the hub (another one in each band), so
 that pairs grow with the members and not with their square. Members in one
-component need no further comparison. While many members are outside their
-bucket's largest component, they are held against further hubs from it; once
-few are left, or a round of hubs finds nothing more, they are the queries of a
-search: blocks of them are held against blocks of all the bucket's members by
+component need no further comparison. The members outside their bucket's largest
+component are the queries of a search; only while there are so many of them that
+it would take over ``COMPARED`` comparisons per member, and as long as that finds
+new links, they are held against further hubs first. In the search, blocks of them are held against blocks of all the bucket's members by
 signature, so that no link between components is missed, and only pairs that
 look similar enough become rows.
 """
@@ -43,6 +43,8 @@ MISSED = 3e-5
 BITS = 4
 #: Members of a bucket that are compared at a time.
 BLOCK = 512
+#: Comparisons per member of a bucket that a search may cost; beyond that, further hubs are tried first.
+COMPARED = 1000
 #: Standard deviations by which an estimate may fall below the threshold.
 MARGIN = 4.5
 
@@ -230,7 +232,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         work = largest.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0] or 0
         if not work:
             break
-        last = work <= rows or not linked
+        last = work <= COMPARED * rows or not linked
         if last:
             likely = _searched(placed, largest, classes, percent)
         else:
