@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.selection import post_tokens
+from postpulse.functions.text import URL_PATTERN
 from postpulse.operators.metrics import bucket_start, with_event_time
 
 HOUR = 3600
@@ -45,6 +46,29 @@ def negative_spikes(scored: DataFrame, hours: int = 24, least: int = 10, times:
     return by_hour.join(before, F.unix_seconds("bucket_start") == F.col("at"), "left").select("bucket_start", "count", share.alias("negative_share"), "baseline_share", F.coalesce(spike, F.lit(False)).alias("spike"))
 
 
+def link_waves(scored: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """How each link spread: its posts in waves that ``gap_hours`` without a post end.
+
+    One row per link and wave: when and by whom it was started, its end, posts,
+    distinct authors and mean polarity. Posts in one stretch of ``gap_hours``
+    always share a wave, so each link is reduced to such stretches first; even a
+    link in a third of all posts then has few rows to put in order.
+    """
+    length = gap_hours * HOUR * 1_000_000
+    links = F.array_distinct(F.regexp_extract_all("text", F.lit(URL_PATTERN), 0))
+    posts = with_event_time(scored).select("event_time", "author_id", "polarity", F.explode(links).alias("link")).where(F.col("event_time").isNotNull())
+    stretch = F.floor(F.unix_micros("event_time") / length).alias("stretch")
+    start = F.struct("event_time", F.col("author_id").isNull().alias("unknown"), "author_id")
+    parts = posts.groupBy("link", stretch, "author_id").agg(F.count("*").alias("posts"), F.sum("polarity").alias("polarity"), F.min(start).alias("start"), F.max("event_time").alias("end"))
+    stretches = parts.groupBy("link", "stretch").agg(F.min("start.event_time").alias("first"), F.max("end").alias("last"))
+    order = Window.partitionBy("link").orderBy("stretch")
+    new = F.coalesce(F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > length, F.lit(True))
+    waves = stretches.select("link", "stretch", new.cast("int").alias("new")).select("link", "stretch", F.sum("new").over(order).alias("wave"))
+    authors = parts.join(waves, ["link", "stretch"]).groupBy("link", "wave", "author_id").agg(*[f(c).alias(c) for f, c in ((F.sum, "posts"), (F.sum, "polarity"), (F.min, "start"), (F.max, "end"))])
+    whole = authors.groupBy("link", "wave").agg(F.min("start").alias("start"), F.max("end").alias("ended_at"), F.sum("posts").alias("posts"), F.count("author_id").alias("authors"), (F.sum("polarity") / F.sum("posts")).alias("avg_polarity"))
+    return whole.select("link", F.col("start.event_time").alias("started_at"), "ended_at", "posts", "authors", F.col("start.author_id").alias("started_by"), "avg_polarity")
+
+
 def newest_records(records: DataFrame) -> DataFrame:
     """Each polled post once, as the newest poll returned it."""
     newest = F.max_by(F.struct("text", "public_metrics"), F.struct("poll_time", "poll_id"))

@@ -163,6 +163,11 @@ def trending_hashtags(spark: SparkSession, folder: str, most: int = 10) -> DataF
     return R.trending_hashtags(dedup_posts(spark, folder), most)
 
 
+def link_waves(spark: SparkSession, folder: str, gap_hours: int = 24) -> DataFrame:
+    """Waves of posts that share a link, every post counted once."""
+    return R.link_waves(dedup_posts(spark, folder), gap_hours)
+
+
 def negative_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Hours in which negative posts are unusually frequent."""
     return R.negative_spikes(I.scored(spark, folder, keep_cleaned=False))

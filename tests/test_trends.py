@@ -43,6 +43,25 @@ def test_hashtags_of_each_day(spark, folder):
     assert {(r.day, r.rank): tuple(r)[2:] for r in messages.trending_hashtags(spark, folder).collect()} == want
 
 
+def test_waves_of_shared_links(spark, folder):
+    links = defaultdict(list)
+    for post in with_event_time(messages.dedup_posts(spark, folder)).where("event_time IS NOT NULL").collect():
+        for link in {*re.findall(r"https?://\S+|www\.\S+", post.text or "")}:
+            links[link].append(post)
+    want = {}
+    for link, posts in links.items():
+        waves = []
+        for post in sorted(posts, key=lambda p: p.event_time):
+            if not waves or post.event_time - waves[-1][-1].event_time > timedelta(hours=24):
+                waves.append([])
+            waves[-1].append(post)
+        for own in waves:
+            first = own[0].event_time
+            by = min({p.author_id for p in own if p.event_time == first} - {None}, default=None)
+            want[link, first] = (own[-1].event_time, len(own), len({p.author_id for p in own} - {None}), by, mean([p.polarity for p in own]))
+    assert {(r.link, r.started_at): tuple(r)[2:] for r in messages.link_waves(spark, folder).collect()} == want and want
+
+
 def test_tokens_are_found_before_they_are_lower_cased(spark):
     # The lower case of U+0130 is two characters, of which the second is no word character.
     row = spark.createDataFrame([("#Aİ #AI",)], "text string").select(post_tokens("text").alias("t")).first()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.functions.codec import parse_created_at
+from postpulse.functions.text import clean_text
 from postpulse.operators import learning, upkeep as operators
 from postpulse.plans import inputs, upkeep
 from postpulse.schemas import STORE
@@ -107,6 +109,24 @@ def test_jobs_over_the_archive(spark, request, name):
     assert bag(upkeep.erase_authors(spark, folder)) == Counter(repr(tuple(r)) for r in rows if r.author_id != upkeep.BOT and r.id not in named)
 
 
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_older_rows_take_the_present_form(spark, request, name):
+    folder = request.getfixturevalue(name)
+    rows = inputs.store(spark, folder).withColumns({"time": parse_created_at("created_at"), "cleaned": clean_text("text")}).collect()
+
+    def known(row, column):
+        return row[column] if row[column] is not None or row.id is None else min((r[column] for r in by_id[row.id] if r[column] is not None), default=None)
+
+    by_id = defaultdict(list)
+    for row in rows:
+        by_id[row.id].append(row)
+    want = Counter()
+    for r in rows:
+        label = r.polarity if r.polarity is None else "Positive" if r.polarity > 0.100001 else "Negative" if r.polarity < -0.100001 else "Neutral"
+        want[repr((r.id, r.text, r.time, known(r, "author_id"), known(r, "lang"), r.timestamp, r.cleaned, r.polarity, r.subjectivity, label))] += 1
+    assert bag(upkeep.upgrade_store(spark, folder)) == want
+
+
 def test_backfill_of_the_message_log(spark, sf001):
     live = {r.id for r in inputs.decoded(spark, sf001).collect()}
     want = {}
