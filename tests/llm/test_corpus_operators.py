@@ -267,10 +267,21 @@ def test_language_model_is_a_distribution_that_learns(spark, texts):
     more = [(1000 + 5 * i, w) for i, w in enumerate([*known, "neverseen"])]
     alone = pitman_yor.score_texts(documents(spark, texts + more).withColumn("known", (F.col("doc_id") % 5 != 0) & (F.col("doc_id") < 1000)), F.col("known")).collect()
     end = next(r["score"] for r in alone if r["doc_id"] == 2)
-    total = sum(10 ** (r["score"] - end) for r in alone if r["doc_id"] is not None and r["doc_id"] >= 1000) + 10**end
+    total = sum(10 ** (r["score"] - r["end_score"]) for r in alone if r["doc_id"] is not None and r["doc_id"] >= 1000) + 10**end
     assert 0.9 < total < 1.02
 
 
+def test_language_model_knows_which_words_follow_each_other(spark):
+    """Made-up texts that count in a circle; the held-out ones hold the same words in order and shuffled."""
+    random = np.random.default_rng(6)
+    runs = [[f"n{(first + k) % 40}" for k in range(30)] for first in range(60)]
+    rows = [(i, " ".join(run)) for i, run in enumerate(runs)]
+    rows += [(100 + i, " ".join(run)) for i, run in enumerate(runs[:20])] + [(200 + i, " ".join(random.permutation(run))) for i, run in enumerate(runs[:20])]
+    got = {r["doc_id"]: r for r in pitman_yor.score_texts(documents(spark, rows), F.col("doc_id") < 100).collect()}
+    assert all(got[100 + i]["score"] > got[200 + i]["score"] + 10 for i in range(20))
+    assert all(abs(got[100 + i]["base_score"] - got[200 + i]["base_score"]) < 1e-9 for i in range(20))
+
+
 def test_empty_tables(spark):
     none, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
