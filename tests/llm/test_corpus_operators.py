@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -223,6 +225,15 @@ def test_compression_limits_come_from_good_texts(spark):
     assert all(compression.in_band(n, r, few) == compression.in_band(n, r) for n in (0, 100, 511, 512, 4096, 70000) for r in (0.5, 1.2, 3.1, 4.2))
 
 
+def test_compression_limits_come_from_every_good_text(spark):
+    """Just enough long texts for limits of their own, among many short ones."""
+    texts = F.when(F.col("id") % 1500 == 0, F.repeat(F.concat(F.sha2(F.col("id").cast("string"), 512), F.lit(" ")), 40)).otherwise("short")
+    table = spark.range(1500 * compression.LEAST_GOOD).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    bands = compression.learn_bands(table, table.select("doc_id", F.lit(1).alias("quality")))
+    ratio = 40 * 129 / len(zstandard.ZstdCompressor(level=3).compress((hashlib.sha512(b"0").hexdigest() + " ").encode() * 40))
+    assert compression.in_band(40 * 129, ratio, bands) and not compression.in_band(40 * 129, ratio)
+
+
 def test_classifiers_learn_from_labels(spark):
     random = np.random.default_rng(3)
     good = [" ".join(random.choice(WORDS, 60)) for _ in range(150)]
