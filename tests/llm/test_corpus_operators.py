@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -293,6 +294,18 @@ def test_language_model_knows_which_words_follow_each_other(spark):
     assert all(abs(got[100 + i]["base_score"] - got[200 + i]["base_score"]) < 1e-9 for i in range(20))
 
 
+def test_language_model_hands_its_words_on_in_little_room(spark):
+    """Made-up texts whose words are as uneven as in any language: a word takes less than the 4 bytes of its number."""
+    random = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{n}" for n in random.zipf(1.3, 300) % 50000)) for i in range(400)]
+    blocks = pitman_yor.text_blocks_of_words(documents(spark, rows), F.lit(True))
+    assert blocks.agg(F.sum(F.length("tokens"))).first()[0] < 2 * 300 * 400
+    for values in (np.zeros(0, np.int64), np.array([3, -1, 1 << 40]), np.array([True, False, True]), np.array([0.5], np.float32)):
+        assert np.array_equal(pitman_yor.unpacked(pa.scalar(pitman_yor.packed(values), pa.binary()), values.dtype), values)
+    hashes = np.array([1, 5, (1 << 64) - 1], np.uint64)
+    assert np.array_equal(pitman_yor.unpacked_hashes(pa.scalar(pitman_yor.packed_hashes(hashes), pa.binary())), hashes)
+
+
 def test_empty_tables(spark):
     none, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
